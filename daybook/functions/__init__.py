@@ -6,6 +6,7 @@ JVM, inside whole-stage code generation, with no Python per row.
 
 from daybook.functions.labels import age_label, employable, sex_label, working_label
 from daybook.functions.measures import (
+    exact_mean_hours,
     hours,
     null_propagating_sum,
     round_half_up,
@@ -15,6 +16,7 @@ from daybook.functions.measures import (
 __all__ = [
     "age_label",
     "employable",
+    "exact_mean_hours",
     "hours",
     "null_propagating_sum",
     "round_half_up",

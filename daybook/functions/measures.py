@@ -29,6 +29,18 @@ def hours(minutes: Column, minutes_per_hour: int = 60) -> Column:
     return minutes.cast("double") / F.lit(minutes_per_hour)
 
 
+def exact_mean_hours(hours_col: Column, minutes_per_hour: int = 60) -> Column:
+    """Mean of an hours column whose values are whole minutes / ``minutes_per_hour``.
+
+    The minutes are recovered exactly and summed as integers, so the mean is
+    the correctly rounded double of the exact rational mean and rounding
+    half up is decided on the true value, not on floating-point noise of a
+    long sum.  Nulls are skipped; the mean of no value is null.
+    """
+    minutes = F.round(hours_col * F.lit(minutes_per_hour)).cast("bigint")
+    return F.try_divide(F.sum(minutes).cast("double"), F.count(hours_col)) / F.lit(minutes_per_hour)
+
+
 def round_half_up(c: Column, scale: int = 1) -> Column:
     """Round half up to ``scale`` decimals (Spark's ``round`` is HALF_UP)."""
     return F.round(c, scale)

@@ -13,17 +13,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybook.functions import round_half_up, weighted_mean
+from daybook.functions import exact_mean_hours, round_half_up, weighted_mean
 from daybook.operators.summary import summary_typed
 from daybook.spec import LABEL_COLUMNS, MEASURE_COLUMNS, SUMMARY_SCHEMA
 
 # SQL form of the cohort report; ``{summary}`` is bound to a DataFrame so
-# no view is left in the session.
+# no view is left in the session.  Hours are whole minutes / 60, so means
+# are taken over integer minutes and rounded half up on the exact value.
 COHORT_REPORT_SQL = """
 SELECT working, sex, age,
-       round(avg(primaryNeeds), 1) AS primaryNeeds,
-       round(avg(work), 1) AS work,
-       round(avg(other), 1) AS other
+       round(try_divide(sum(CAST(round(primaryNeeds * 60) AS BIGINT)), count(primaryNeeds)) / 60, 1)
+         AS primaryNeeds,
+       round(try_divide(sum(CAST(round(work * 60) AS BIGINT)), count(work)) / 60, 1) AS work,
+       round(try_divide(sum(CAST(round(other * 60) AS BIGINT)), count(other)) / 60, 1) AS other
 FROM {summary}
 GROUP BY working, sex, age
 ORDER BY working, sex, age
@@ -32,9 +34,10 @@ ORDER BY working, sex, age
 # The same query against a view the caller names.
 COHORT_REPORT_VIEW_SQL = """
 SELECT working, sex, age,
-       round(avg(primaryNeeds), 1) AS primaryNeeds,
-       round(avg(work), 1) AS work,
-       round(avg(other), 1) AS other
+       round(try_divide(sum(CAST(round(primaryNeeds * 60) AS BIGINT)), count(primaryNeeds)) / 60, 1)
+         AS primaryNeeds,
+       round(try_divide(sum(CAST(round(work * 60) AS BIGINT)), count(work)) / 60, 1) AS work,
+       round(try_divide(sum(CAST(round(other * 60) AS BIGINT)), count(other)) / 60, 1) AS other
 FROM IDENTIFIER(:view_name)
 GROUP BY working, sex, age
 ORDER BY working, sex, age
@@ -44,7 +47,7 @@ ORDER BY working, sex, age
 def _mean_columns(measures: Sequence[str], rounded: bool, scale: int = 1) -> list[Column]:
     out = []
     for m in measures:
-        c = F.avg(m)
+        c = exact_mean_hours(F.col(m))
         out.append((round_half_up(c, scale) if rounded else c).alias(m))
     return out
 
@@ -213,7 +216,7 @@ def sex_gap_by_cohort(summary: DataFrame) -> DataFrame:
         is_s = F.col("sex") == s
         aggs.append(F.count(F.when(is_s, F.lit(1))).alias(f"n_{s}"))
         for m in MEASURE_COLUMNS:
-            aggs.append(F.avg(F.when(is_s, F.col(m))).alias(f"{m}_{s}"))
+            aggs.append(exact_mean_hours(F.when(is_s, F.col(m))).alias(f"{m}_{s}"))
     per = summary.groupBy("working", "age").agg(*aggs)
     return (
         per.where((F.col("n_male") > 0) & (F.col("n_female") > 0))

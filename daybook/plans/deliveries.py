@@ -12,10 +12,12 @@ from daybook.operators.classify import CategoryRules
 from daybook.operators.summary import classify_table, respondent_summary
 from daybook.plans.survey import CATALOG, LINES, RULES, SURVEY
 from daybook.sources import delivery
+from daybook.session import scratch_dir, tune_for_wide_rows
 from daybook.sources.tables import read_table
 
 
 def _lines_and_layout(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
+    tune_for_wide_rows(spark)
     lines = read_table(spark, tables_dir, LINES)
     layout = delivery.layout_from_catalog(read_table(spark, tables_dir, CATALOG))
     return lines, layout
@@ -85,6 +87,19 @@ def ingest(
     return deliveries.ingest_report(lines, verdicts)
 
 
+def ingest_deliveries_job(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Whole intake job: write records and quarantine, return the per-file report.
+
+    Without ``out_dir`` the output goes to a new folder under the session's
+    shared checkpoint folder.
+    """
+    lines, layout = _lines_and_layout(spark, tables_dir)
+    target = out_dir or scratch_dir(spark, "ingest")
+    return ingest(spark, lines, layout, target)
+
+
 def ingest_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-file intake report (lines, valid, quarantined, distinct ids), no writes."""
     lines, layout = _lines_and_layout(spark, tables_dir)

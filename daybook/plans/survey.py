@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from daybook.operators import cohorts
 from daybook.operators.classify import CategoryRules, Classification
 from daybook.operators.summary import classify_table, respondent_summary
+from daybook.session import tune_for_wide_rows
 from daybook.sources.tables import read_table
 from daybook.spec import DEFAULT_SPEC, SurveySpec
 
@@ -21,11 +22,18 @@ LINES = "diary_lines"
 
 def load_survey(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Classification]:
     """The survey table and its column classification by the folder's rules."""
+    tune_for_wide_rows(spark)
     survey = read_table(spark, tables_dir, SURVEY)
     rules = CategoryRules.from_table(read_table(spark, tables_dir, RULES))
     return survey, classify_table(survey, rules)
 
 
+def survey_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The survey table, with the session tuned for its wide rows."""
+    tune_for_wide_rows(spark)
+    return read_table(spark, tables_dir, SURVEY)
+
+
 def summary_of(
     spark: SparkSession,
     tables_dir: str,
@@ -199,28 +207,28 @@ def duplicate_respondents_job(spark: SparkSession, tables_dir: str) -> DataFrame
     """Repeated respondent ids with copies and distinct versions."""
     from daybook.operators.quality import duplicate_respondents
 
-    return duplicate_respondents(read_table(spark, tables_dir, SURVEY))
+    return duplicate_respondents(survey_table(spark, tables_dir))
 
 
 def column_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile of every column of the survey table."""
     from daybook.operators.quality import column_profile
 
-    return column_profile(read_table(spark, tables_dir, SURVEY))
+    return column_profile(survey_table(spark, tables_dir))
 
 
 def label_code_frequencies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequencies of the raw codes behind the labels."""
     from daybook.operators.quality import label_code_frequencies
 
-    return label_code_frequencies(read_table(spark, tables_dir, SURVEY))
+    return label_code_frequencies(survey_table(spark, tables_dir))
 
 
 def distinct_respondents_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct respondents per survey year."""
     from daybook.operators.quality import distinct_respondents_approx
 
-    return distinct_respondents_approx(read_table(spark, tables_dir, SURVEY))
+    return distinct_respondents_approx(survey_table(spark, tables_dir))
 
 
 def activity_means_by_cohort_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -243,7 +251,7 @@ def activity_participation_job(spark: SparkSession, tables_dir: str) -> DataFram
     """Participation and mean minutes of every activity column."""
     from daybook.operators.activities import activity_participation
 
-    return activity_participation(read_table(spark, tables_dir, SURVEY))
+    return activity_participation(survey_table(spark, tables_dir))
 
 
 def unmatched_minutes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -252,3 +260,19 @@ def unmatched_minutes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     survey, classification = load_survey(spark, tables_dir)
     return unmatched_minutes(survey, classification)
+
+
+def working_status_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out predictions of working status from the diary day."""
+    from daybook.operators.models import working_status_classifier
+
+    survey, classification = load_survey(spark, tables_dir)
+    return working_status_classifier(survey, classification)
+
+
+def time_use_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical time-use profiles: size and mean hours of each k-means cluster."""
+    from daybook.operators.models import time_use_clusters
+
+    _, profiles = time_use_clusters(summary_of(spark, tables_dir))
+    return profiles

@@ -25,8 +25,7 @@ WITH base AS (
   SELECT row_number() OVER () AS rid, * FROM diary_summary
 ),
 acts AS (
-  UNPIVOT INCLUDE NULLS (SELECT rid, COLUMNS('^t[0-9]{6}$') FROM base)
-  ON COLUMNS('^t[0-9]{6}$') INTO NAME activity VALUE minutes
+  SELECT * FROM (SELECT rid, COLUMNS('^t[0-9]{6}$') FROM base) UNPIVOT INCLUDE NULLS (minutes FOR activity IN (COLUMNS('^t[0-9]{6}$')))
 ),
 assigned AS (
   SELECT a.activity, arg_min(r.category, r.rule_order) AS category
@@ -218,8 +217,7 @@ FROM cats k LEFT JOIN assigned a USING (category) GROUP BY k.category
 RESPONDENT_CATEGORY_MINUTES_SQL = """
 WITH base AS (SELECT row_number() OVER () AS rid, * FROM diary_summary),
 acts AS (
-  UNPIVOT INCLUDE NULLS (SELECT rid, COLUMNS('^t[0-9]{6}$') FROM base)
-  ON COLUMNS('^t[0-9]{6}$') INTO NAME activity VALUE minutes
+  SELECT * FROM (SELECT rid, COLUMNS('^t[0-9]{6}$') FROM base) UNPIVOT INCLUDE NULLS (minutes FOR activity IN (COLUMNS('^t[0-9]{6}$')))
 ),
 assigned AS (
   SELECT a.activity, coalesce(arg_min(r.category, r.rule_order), 'unmatched') AS category
@@ -257,7 +255,7 @@ WITH base AS (
   FROM diary_summary WHERE telfs <= 4
 ),
 acts AS (
-  UNPIVOT INCLUDE NULLS base ON COLUMNS('^t[0-9]{6}$') INTO NAME activity VALUE minutes
+  SELECT * FROM base UNPIVOT INCLUDE NULLS (minutes FOR activity IN (COLUMNS('^t[0-9]{6}$')))
 ),
 assigned AS (
   SELECT a.activity, arg_min(r.category, r.rule_order) AS category
@@ -289,8 +287,7 @@ SELECT working, sex, age, CAST(rank AS INTEGER) AS rank, activity, mean_minutes
 
 ACTIVITY_PARTICIPATION_SQL = """
 WITH acts AS (
-  UNPIVOT INCLUDE NULLS (SELECT COLUMNS('^t[0-9]{6}$') FROM diary_summary)
-  ON COLUMNS('^t[0-9]{6}$') INTO NAME activity VALUE minutes
+  SELECT * FROM (SELECT COLUMNS('^t[0-9]{6}$') FROM diary_summary) UNPIVOT INCLUDE NULLS (minutes FOR activity IN (COLUMNS('^t[0-9]{6}$')))
 )
 SELECT activity, count(minutes) AS reported,
   count(CASE WHEN minutes > 0 THEN 1 END) AS participants,
@@ -305,7 +302,7 @@ FROM acts GROUP BY activity
 UNMATCHED_MINUTES_SQL = """
 WITH base AS (SELECT row_number() OVER () AS rid, tuyear, COLUMNS('^t[0-9]{6}$') FROM diary_summary),
 acts AS (
-  UNPIVOT INCLUDE NULLS base ON COLUMNS('^t[0-9]{6}$') INTO NAME activity VALUE minutes
+  SELECT * FROM base UNPIVOT INCLUDE NULLS (minutes FOR activity IN (COLUMNS('^t[0-9]{6}$')))
 ),
 matched AS (
   SELECT DISTINCT a.activity FROM (SELECT DISTINCT activity FROM acts) a
@@ -352,8 +349,7 @@ WITH cols AS (
   SELECT CAST(position AS INTEGER) AS position, column_name FROM column_catalog
 ),
 long AS (
-  UNPIVOT INCLUDE NULLS (SELECT COLUMNS(*)::DOUBLE FROM diary_summary)
-  ON COLUMNS(*) INTO NAME column_name VALUE v
+  SELECT * FROM (SELECT COLUMNS(*)::DOUBLE FROM diary_summary) UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*)))
 )
 SELECT c.position, l.column_name,
   count(*) - count(v) AS nulls,
