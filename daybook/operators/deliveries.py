@@ -111,58 +111,64 @@ def monthly_intake(valid: DataFrame) -> DataFrame:
     return lines.join(ids, "interview_month", "left").orderBy("interview_month")
 
 
-def _version_key(priority: Column) -> Column:
-    # Higher wins: deliveries over the snapshot, then latest arrival, then
-    # greater file name, then greater line number.
-    return F.struct(
-        priority.alias("priority"),
-        F.col("received_at"),
-        F.col("file_name"),
-        F.col("line_no"),
-    )
-
-
 def merge_versions(
-    snapshot: DataFrame, records: DataFrame, layout: Sequence[str]
+    snapshot: DataFrame,
+    records: DataFrame,
+    values: dict[str, Column] | Sequence[str] = (),
 ) -> DataFrame:
     """One version per respondent id: the latest valid delivery, else the snapshot.
 
     Snapshot rows and delivered records are unioned and reduced per id with
-    ``max`` over a (version key, values) struct.  ``max`` is partially
+    ``max_by`` over a small version key: deliveries beat the snapshot, then
+    the latest ``received_at``, the greater ``file_name`` and the greater
+    ``line_no``; a fingerprint of the row's values breaks the remaining ties
+    between differing snapshot rows, so the choice is deterministic and
+    re-applying deliveries changes nothing.  ``max_by`` is partially
     aggregated, so exact copies and hot ids collapse map-side before the
-    shuffle; the full struct as tie-breaker makes the choice among differing
-    snapshot rows deterministic, so re-applying deliveries changes nothing.
+    shuffle, and only ``values`` (named columns or expressions computed per
+    row before the shuffle) travel with the key, not whole wide rows.
 
-    Output: the layout columns, source_file, source_line, in_snapshot,
-    replaced, versions (number of valid delivery lines for the id).
+    Output: tucaseid, the ``values`` columns, source_file, source_line,
+    in_snapshot, replaced, versions (valid delivery lines for the id).
     """
-    values = [F.col(c) for c in layout]
-    snap = snapshot.select(
-        *values,
-        F.lit(None).cast("timestamp").alias("received_at"),
-        F.lit(None).cast("string").alias("file_name"),
-        F.lit(None).cast("bigint").alias("line_no"),
-        F.lit(0).alias("_priority"),
-    )
-    dlv = records.select(
-        *values,
-        "received_at",
-        "file_name",
-        F.col("line_no").cast("bigint").alias("line_no"),
-        F.lit(1).alias("_priority"),
+    from daybook.operators.quality import row_fingerprint
+
+    named = dict(values) if isinstance(values, dict) else {v: F.col(v) for v in values}
+    names = list(named)
+    fp_cols = list(snapshot.columns)
+    carried = (
+        F.struct(*[c.alias(f"v{i}") for i, c in enumerate(named.values())])
+        if named
+        else F.lit(None).cast("boolean")
     )
-    both = snap.unionByName(dlv)
-    winner = F.max(F.struct(_version_key(F.col("_priority")).alias("k"), F.struct(*values).alias("v")))
+
+    def side(df: DataFrame, priority: int, delivered: bool) -> DataFrame:
+        return df.select(
+            F.col(ID_COLUMN).cast("bigint").alias(ID_COLUMN),
+            carried.alias("_v"),
+            F.struct(
+                F.lit(priority).alias("priority"),
+                (F.col("received_at") if delivered else F.lit(None).cast("timestamp")).alias("received_at"),
+                (F.col("file_name") if delivered else F.lit(None).cast("string")).alias("file_name"),
+                (F.col("line_no").cast("bigint") if delivered else F.lit(None).cast("bigint")).alias("line_no"),
+                row_fingerprint(df, fp_cols).alias("fp"),
+            ).alias("_k"),
+            F.lit(priority).alias("_priority"),
+        )
+
+    both = side(snapshot, 0, False).unionByName(side(records, 1, True))
     merged = both.groupBy(ID_COLUMN).agg(
-        winner.alias("_w"),
+        F.max_by("_v", "_k").alias("_v"),
+        F.max("_k").alias("_k"),
         F.sum("_priority").cast("bigint").alias("versions"),
         F.min("_priority").alias("_min_priority"),
     )
-    delivered = F.col("_w.k.priority") == 1
+    delivered = F.col("_k.priority") == 1
     return merged.select(
-        *[F.col(f"_w.v.{c}").alias(c) for c in layout],
-        F.when(delivered, F.col("_w.k.file_name")).alias("source_file"),
-        F.when(delivered, F.col("_w.k.line_no")).alias("source_line"),
+        ID_COLUMN,
+        *[F.col(f"_v.v{i}").alias(n) for i, n in enumerate(names)],
+        F.when(delivered, F.col("_k.file_name")).alias("source_file"),
+        F.when(delivered, F.col("_k.line_no")).alias("source_line"),
         (F.col("_min_priority") == 0).alias("in_snapshot"),
         ((F.col("_min_priority") == 0) & delivered).alias("replaced"),
         "versions",

@@ -117,46 +117,18 @@ def duplicate_respondents(survey: DataFrame, id_column: str = "tucaseid") -> Dat
 def column_profile(survey: DataFrame) -> DataFrame:
     """Nulls, zeros, negatives, range, total and distinct values of every column.
 
-    Simple statistics come from one wide aggregation (one partial row per
-    task).  Exact distinct counts go through a long (column, value) form
-    that is de-duplicated map-side before the shuffle, which is hashed on
-    the pair, so no single column's values land in one task.
+    Rows are turned into (position, value) pairs inside the scan stage and
+    counted per distinct pair with map-side partial aggregation; the shuffle
+    is hashed on the pair, so no single column lands in one task.  Every
+    statistic then follows from the (position, value, count) triples in a
+    second, small aggregation.  Integral values stay integral, so large ids
+    are compared exactly.
     """
     cols = survey.columns
-    aggs = []
-    for c in cols:
-        v = F.col(c).cast("double")
-        aggs += [
-            F.count(F.when(F.col(c).isNull(), 1)).alias(f"{c}__nulls"),
-            F.count(F.when(v == 0, 1)).alias(f"{c}__zeros"),
-            F.count(F.when(v < 0, 1)).alias(f"{c}__neg"),
-            F.min(v).alias(f"{c}__min"),
-            F.max(v).alias(f"{c}__max"),
-            F.sum(v).alias(f"{c}__sum"),
-        ]
-    wide = survey.agg(*aggs)
-    stats = wide.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i + 1).alias("position"),
-                        F.lit(c).alias("column_name"),
-                        F.col(f"{c}__nulls").alias("nulls"),
-                        F.col(f"{c}__zeros").alias("zeros"),
-                        F.col(f"{c}__neg").alias("negatives"),
-                        F.col(f"{c}__min").alias("min_value"),
-                        F.col(f"{c}__max").alias("max_value"),
-                        F.col(f"{c}__sum").alias("sum_value"),
-                    )
-                    for i, c in enumerate(cols)
-                ]
-            )
-        ).alias("s")
-    ).select("s.*")
-    # Integral values stay integral so large ids are compared exactly.
     fractional = {
-        f.name for f in survey.schema.fields if isinstance(f.dataType, (T.FloatType, T.DoubleType, T.DecimalType))
+        f.name
+        for f in survey.schema.fields
+        if isinstance(f.dataType, (T.FloatType, T.DoubleType, T.DecimalType))
     }
     long = survey.select(
         F.explode(
@@ -171,20 +143,36 @@ def column_profile(survey: DataFrame) -> DataFrame:
                 ]
             )
         ).alias("p")
-    ).select("p.position", "p.lv", "p.dv").where(F.col("lv").isNotNull() | F.col("dv").isNotNull())
-    distinct = long.distinct().groupBy("position").agg(F.count(F.lit(1)).alias("distinct_values"))
+    ).select("p.position", "p.lv", "p.dv")
+    pairs = long.groupBy("position", "lv", "dv").agg(F.count(F.lit(1)).alias("n"))
+    v = F.coalesce(F.col("dv"), F.col("lv").cast("double"))
+    n = F.col("n")
+    per = pairs.groupBy("position").agg(
+        F.sum(F.when(v.isNull(), n).otherwise(0)).alias("nulls"),
+        F.sum(F.when(v == 0, n).otherwise(0)).alias("zeros"),
+        F.sum(F.when(v < 0, n).otherwise(0)).alias("negatives"),
+        F.min(v).alias("min_value"),
+        F.max(v).alias("max_value"),
+        F.sum(v * n).alias("sum_value"),
+        F.count(v).alias("distinct_values"),
+    )
+    spark = survey.sparkSession
+    names = spark.createDataFrame(
+        [(i + 1, c) for i, c in enumerate(cols)], "position int, column_name string"
+    )
+    zero = F.lit(0).cast("bigint")
     return (
-        stats.join(distinct, "position", "left")
+        names.join(per, "position", "left")
         .select(
             F.col("position").cast("int").alias("position"),
             "column_name",
-            F.col("nulls").cast("bigint").alias("nulls"),
-            F.col("zeros").cast("bigint").alias("zeros"),
-            F.col("negatives").cast("bigint").alias("negatives"),
+            F.coalesce(F.col("nulls").cast("bigint"), zero).alias("nulls"),
+            F.coalesce(F.col("zeros").cast("bigint"), zero).alias("zeros"),
+            F.coalesce(F.col("negatives").cast("bigint"), zero).alias("negatives"),
             "min_value",
             "max_value",
             "sum_value",
-            F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
+            F.coalesce(F.col("distinct_values").cast("bigint"), zero).alias("distinct_values"),
         )
         .orderBy("position")
     )

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from daybook.operators import cohorts, deliveries
 from daybook.operators.classify import CategoryRules
-from daybook.operators.summary import classify_table, respondent_summary
+from daybook.functions import employable
+from daybook.operators.summary import classify_table, label_columns, measure_columns
+from daybook.spec import LABEL_COLUMNS, MEASURE_COLUMNS
 from daybook.plans.survey import CATALOG, LINES, RULES, SURVEY
 from daybook.sources import delivery
 from daybook.session import scratch_dir, tune_for_wide_rows
@@ -107,21 +109,21 @@ def ingest_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliveries.ingest_report(lines, verdicts)
 
 
-def merged_versions(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
+def _snapshot_and_records(spark: SparkSession, tables_dir: str):
     lines, layout = _lines_and_layout(spark, tables_dir)
-    snapshot = read_table(spark, tables_dir, SURVEY)
+    snapshot = read_table(spark, tables_dir, SURVEY).select(*layout)
     records = delivery.parse_lines(lines, layout)
-    return deliveries.merge_versions(snapshot, records, layout), layout
+    return snapshot, records, layout
 
 
 def upsert_deliveries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Winning version per respondent id after merging valid deliveries."""
-    merged, _ = merged_versions(spark, tables_dir)
-    return deliveries.upsert_summary(merged)
+    snapshot, records, _ = _snapshot_and_records(spark, tables_dir)
+    return deliveries.upsert_summary(deliveries.merge_versions(snapshot, records))
 
 
 def write_merged_survey(
-    spark: SparkSession, snapshot: DataFrame, lines: DataFrame, layout: list[str], out_path: str
+    snapshot: DataFrame, lines: DataFrame, layout: list[str], out_path: str
 ) -> None:
     """Write the merged survey table: one row per id, the layout's columns.
 
@@ -129,14 +131,25 @@ def write_merged_survey(
     table, since a delivery wins over a snapshot row carrying its values.
     """
     records = delivery.parse_lines(lines, layout)
-    merged = deliveries.merge_versions(snapshot, records, layout)
+    values = [c for c in layout if c != "tucaseid"]
+    merged = deliveries.merge_versions(snapshot.select(*layout), records, values)
     merged.select(*layout).write.mode("overwrite").parquet(out_path)
 
 
 def merged_cohort_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cohort report over the survey after deliveries are merged in."""
-    merged, layout = merged_versions(spark, tables_dir)
+    """Cohort report over the survey after deliveries are merged in.
+
+    Each row's labels and category hours are computed before the merge, so
+    only those few columns travel through the merge shuffle.
+    """
+    snapshot, records, layout = _snapshot_and_records(spark, tables_dir)
     rules = CategoryRules.from_table(read_table(spark, tables_dir, RULES))
-    table = merged.select(*layout)
-    summary = respondent_summary(table, classify_table(table, rules))
+    classification = classify_table(snapshot, rules)
+    values = {
+        "kept": employable("telfs"),
+        **dict(zip(LABEL_COLUMNS, label_columns())),
+        **dict(zip(MEASURE_COLUMNS, measure_columns(classification))),
+    }
+    merged = deliveries.merge_versions(snapshot, records, values)
+    summary = merged.where(F.col("kept")).select(*LABEL_COLUMNS, *MEASURE_COLUMNS)
     return cohorts.cohort_means(summary, respondents=True)
