@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from daybook.operators.classify import Classification
 from daybook.operators.summary import label_columns
 from daybook.functions import employable
+from daybook.operators.partitioning import spread_small_input
 from daybook.spec import DEFAULT_SPEC, LABEL_COLUMNS, SurveySpec, is_activity
 
 
@@ -21,18 +22,20 @@ def activity_columns(df: DataFrame) -> list[str]:
 
 
 def _long(df: DataFrame, key_cols: list, activities: list[str]) -> DataFrame:
-    exploded = df.select(
+    """(keys..., activity, minutes) for every row and activity column.
+
+    The minutes are exploded as an array of primitives (cheap), and the
+    activity name is looked up from the position afterwards.
+    """
+    exploded = spread_small_input(df).select(
         *key_cols,
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(a).alias("activity"), F.col(a).cast("bigint").alias("minutes"))
-                    for a in activities
-                ]
-            )
-        ).alias("_p"),
+        F.posexplode(F.array(*[F.col(a).cast("bigint") for a in activities])).alias("_k", "minutes"),
     )
-    return exploded.select("*", "_p.activity", "_p.minutes").drop("_p")
+    return exploded.select(*key_cols, "_k", "minutes")
+
+
+def _name_of(k: str, activities: list[str]):
+    return F.element_at(F.array(*[F.lit(a) for a in activities]), F.col(k) + 1)
 
 
 def _category_lookup(classification: Classification, activities: list[str]):
@@ -61,13 +64,14 @@ def activity_means_by_cohort(
         *label_columns(spec), *acts
     )
     long = _long(rows, list(LABEL_COLUMNS), acts)
-    per = long.groupBy(*LABEL_COLUMNS, "activity").agg(
+    per = long.groupBy(*LABEL_COLUMNS, "_k").agg(
         F.count(F.lit(1)).alias("respondents"),
         F.avg("minutes").alias("mean_minutes"),
         F.count("minutes").alias("_reported"),
         F.count(F.when(F.col("minutes") > 0, 1)).alias("_participants"),
     )
-    return per.select(
+    named = per.withColumn("activity", _name_of("_k", acts))
+    return named.select(
         *LABEL_COLUMNS,
         "activity",
         _category_lookup(classification, acts).alias("category"),
@@ -100,14 +104,14 @@ def activity_participation(survey: DataFrame) -> DataFrame:
     acts = activity_columns(survey)
     long = _long(survey.select(*acts), [], acts)
     m = F.col("minutes")
-    per = long.groupBy("activity").agg(
+    per = long.groupBy("_k").agg(
         F.count(m).alias("reported"),
         F.count(F.when(m > 0, 1)).alias("participants"),
         F.avg(m).alias("mean_minutes"),
         F.avg(F.when(m > 0, m)).alias("mean_when_done"),
         F.sum(m).alias("total_minutes"),
     )
-    return per.select(
+    return per.withColumn("activity", _name_of("_k", acts)).select(
         "activity",
         F.col("reported").cast("bigint"),
         F.col("participants").cast("bigint"),

@@ -1,0 +1,21 @@
+"""Parallelism helpers for expensive per-row work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin repartition an input with fewer splits than the cluster has cores.
+
+    A Parquet split cannot be smaller than a row group, so a small table may
+    arrive as one or two partitions however many cores there are; work that
+    costs much per row (exploding hundreds of columns, validating long text
+    lines) then runs on one or two cores.  Large inputs have at least as many
+    splits as cores and are returned unchanged, so this adds no shuffle at
+    scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

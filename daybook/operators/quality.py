@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daybook.functions import age_label, sex_label, working_label
+from daybook.operators.partitioning import spread_small_input
 from daybook.spec import DEFAULT_SPEC, LABEL_COLUMNS, MEASURE_COLUMNS, SurveySpec
 
 # A day is implausible when its three category totals add up to at most
@@ -130,20 +131,27 @@ def column_profile(survey: DataFrame) -> DataFrame:
         for f in survey.schema.fields
         if isinstance(f.dataType, (T.FloatType, T.DoubleType, T.DecimalType))
     }
-    long = survey.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i + 1).alias("position"),
-                        (F.lit(None) if c in fractional else F.col(c)).cast("bigint").alias("lv"),
-                        (F.col(c) if c in fractional else F.lit(None)).cast("double").alias("dv"),
-                    )
-                    for i, c in enumerate(cols)
-                ]
+    integral = [i for i, c in enumerate(cols) if c not in fractional]
+    decimal = [i for i, c in enumerate(cols) if c in fractional]
+    rows = spread_small_input(survey)
+    # Arrays of primitives explode far cheaper than arrays of structs.
+    long = rows.select(
+        F.posexplode(F.array(*[F.col(cols[i]).cast("bigint") for i in integral])).alias("k", "lv")
+    ).select(
+        F.element_at(F.array(*[F.lit(i + 1) for i in integral]), F.col("k") + 1).alias("position"),
+        "lv",
+        F.lit(None).cast("double").alias("dv"),
+    )
+    if decimal:
+        long = long.unionByName(
+            rows.select(
+                F.posexplode(F.array(*[F.col(cols[i]).cast("double") for i in decimal])).alias("k", "dv")
+            ).select(
+                F.element_at(F.array(*[F.lit(i + 1) for i in decimal]), F.col("k") + 1).alias("position"),
+                F.lit(None).cast("bigint").alias("lv"),
+                "dv",
             )
-        ).alias("p")
-    ).select("p.position", "p.lv", "p.dv")
+        )
     pairs = long.groupBy("position", "lv", "dv").agg(F.count(F.lit(1)).alias("n"))
     v = F.coalesce(F.col("dv"), F.col("lv").cast("double"))
     n = F.col("n")

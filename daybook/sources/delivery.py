@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.operators.partitioning import spread_small_input
 from daybook.spec import ID_COLUMN, WEIGHT_COLUMN, survey_field_type
 
 # Largest number of file descriptors that is broadcast; beyond it the join
@@ -83,11 +84,20 @@ def header_checks(lines: DataFrame, layout: Sequence[str]) -> DataFrame:
         F.exists(raw, lambda x: x.rlike("[A-Z]")).alias("upper_case"),
         names.alias("names"),
     )
-    repeated = F.array_sort(
+    # Names equal to their predecessor in sorted order occur more than once.
+    ordered = F.array_sort("names")
+    repeated = F.when(
+        F.size(ordered) >= 2,
         F.array_distinct(
-            F.filter("names", lambda x: F.size(F.filter("names", lambda y: y == x)) > 1)
-        )
-    )
+            F.transform(
+                F.filter(
+                    F.sequence(F.lit(2), F.size(ordered)),
+                    lambda i: F.element_at(ordered, i) == F.element_at(ordered, i - 1),
+                ),
+                lambda i: F.element_at(ordered, i),
+            )
+        ),
+    ).otherwise(F.array().cast("array<string>"))
     out = out.select(
         "*",
         F.array_sort(F.array_except(expected, F.col("names"))).alias("missing"),
@@ -156,7 +166,7 @@ def validate_lines(lines: DataFrame, layout: Sequence[str]) -> DataFrame:
     by header name in a ``_fields`` array plus the file's ``pos`` index.
     """
     desc = file_descriptors(lines, layout)
-    data = lines.where(F.col("line_no") > 1).select(
+    data = spread_small_input(lines.where(F.col("line_no") > 1)).select(
         "file_name",
         "line_no",
         "received_at",

@@ -109,6 +109,8 @@ def test_odd_lines_and_headers(spark, layout):
         ("c.csv", 1, ",".join(layout[:-1]), t),
         ("c.csv", 2, good, t),
         ("d.csv", 2, good, t),
+        ("e.csv", 1, ",".join(layout[:-1] + ["teage"]), t),
+        ("e.csv", 2, good, t),
     ]
     lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string, received_at timestamp")
     got = {(r.file_name, r.line_no): r.reason for r in delivery.line_verdicts(lines, layout).collect()}
@@ -123,6 +125,7 @@ def test_odd_lines_and_headers(spark, layout):
         ("b.csv", 2): None,
         ("c.csv", 2): "bad_header",
         ("d.csv", 2): "bad_header",
+        ("e.csv", 2): "bad_header",
     }
     records = {r.file_name: r for r in delivery.parse_lines(lines, layout).collect()}
     # Fields bind by header name: the swapped file still reads age 30, status 1.
@@ -132,6 +135,8 @@ def test_odd_lines_and_headers(spark, layout):
     assert checks["a.csv"].upper_case and checks["a.csv"].crlf and checks["a.csv"].header_ok
     assert checks["b.csv"].header_ok and not checks["b.csv"].catalogue_order
     assert checks["c.csv"].missing == [layout[-1]] and not checks["c.csv"].header_ok
+    assert checks["c.csv"].repeated == [] and checks["c.csv"].unexpected == []
+    assert checks["e.csv"].repeated == ["teage"] and checks["e.csv"].missing == [layout[-1]]
 
 
 def test_ingest_is_idempotent(spark):
