@@ -80,11 +80,18 @@ def audit_by_cohort(summary: DataFrame) -> DataFrame:
 def row_fingerprint(df: DataFrame, columns: list[str] | None = None) -> F.Column:
     """128-bit fingerprint of a row's values, null-aware.
 
-    Spark's hashes skip null inputs, so each value is paired with its null
-    flag; two independently seeded 64-bit hashes make collisions negligible.
+    Values are hashed as one array per column type plus an array of null
+    flags (Spark's hashes skip nulls, so the flags keep their positions);
+    two independently seeded 64-bit hashes make collisions negligible.  A
+    few array arguments keep the generated code small for wide rows.
     """
     cols = columns if columns is not None else df.columns
-    parts = [x for c in cols for x in (F.col(c), F.col(c).isNull())]
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    groups: dict[str, list[str]] = {}
+    for c in cols:
+        groups.setdefault(types[c], []).append(c)
+    parts = [F.array(*[F.col(c) for c in names]) for _, names in sorted(groups.items())]
+    parts.append(F.array(*[F.col(c).isNull() for c in cols]))
     return F.struct(F.xxhash64(*parts).alias("h1"), F.xxhash64(F.lit(1), *parts).alias("h2"))
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.partitioning import spread_small_input
-from daybook.spec import ID_COLUMN, WEIGHT_COLUMN, survey_field_type
+from daybook.spec import ID_COLUMN, WEIGHT_COLUMN, survey_schema
 
 # Largest number of file descriptors that is broadcast; beyond it the join
 # with the data lines is a shuffle join.
@@ -207,16 +207,25 @@ def line_verdicts(lines: DataFrame, layout: Sequence[str]) -> DataFrame:
 def typed_records(validated: DataFrame, layout: Sequence[str]) -> DataFrame:
     """One typed survey record per valid line, with its delivery coordinates.
 
-    Columns: the layout columns with the survey types (empty field = null),
-    then file_name, line_no, received_at.
+    The line's trimmed fields are put in layout order (by header name) and
+    parsed once with ``from_csv`` against the survey schema, a single compact
+    expression rather than hundreds of casts; empty fields become nulls.
+    Valid lines hold only signs, digits and dots, so no quoting is needed.
+    Columns: the layout columns with the survey types, then file_name,
+    line_no, received_at.
     """
-    cols = []
-    for k, name in enumerate(layout):
-        t = _field(k)
-        cols.append(F.when(t != "", t).try_cast(survey_field_type(name)).alias(name))
-    return validated.where("is_valid").select(
-        *cols, "file_name", F.col("line_no").cast("bigint").alias("line_no"), "received_at"
+    schema = survey_schema(list(layout))
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    ordered = F.array_join(
+        F.transform("pos", lambda p: F.coalesce(F.trim(F.element_at(F.col("_fields"), p)), F.lit(""))),
+        ",",
     )
+    return validated.where("is_valid").select(
+        F.from_csv(ordered, ddl, {"mode": "PERMISSIVE"}).alias("_r"),
+        "file_name",
+        F.col("line_no").cast("bigint").alias("line_no"),
+        "received_at",
+    ).select("_r.*", "file_name", "line_no", "received_at")
 
 
 def quarantined_lines(validated: DataFrame) -> DataFrame:
