@@ -119,46 +119,37 @@ def merge_versions(
     """One version per respondent id: the latest valid delivery, else the snapshot.
 
     Snapshot rows and delivered records are unioned and reduced per id with
-    ``max_by`` over a small version key: deliveries beat the snapshot, then
-    the latest ``received_at``, the greater ``file_name`` and the greater
-    ``line_no``; a fingerprint of the row's values breaks the remaining ties
-    between differing snapshot rows, so the choice is deterministic and
-    re-applying deliveries changes nothing.  ``max_by`` is partially
-    aggregated, so exact copies and hot ids collapse map-side before the
-    shuffle, and only ``values`` (named columns or expressions computed per
-    row before the shuffle) travel with the key, not whole wide rows.
+    ``max`` over a version struct: deliveries beat the snapshot, then the
+    latest ``received_at``, the greater ``file_name`` and the greater
+    ``line_no``; the carried values close the order, so the choice between
+    differing snapshot rows is deterministic and re-applying deliveries
+    changes nothing.  ``max`` is partially aggregated, so exact copies and
+    hot ids collapse map-side before the shuffle, and only ``values`` (named
+    columns, or expressions computed per row before the shuffle) travel with
+    the key, never more of the wide row than a caller needs.
 
     Output: tucaseid, the ``values`` columns, source_file, source_line,
     in_snapshot, replaced, versions (valid delivery lines for the id).
     """
-    from daybook.operators.quality import row_fingerprint
-
     named = dict(values) if isinstance(values, dict) else {v: F.col(v) for v in values}
     names = list(named)
-    fp_cols = list(snapshot.columns)
-    carried = (
-        F.struct(*[c.alias(f"v{i}") for i, c in enumerate(named.values())])
-        if named
-        else F.lit(None).cast("boolean")
-    )
+    carried = [c.alias(f"v{i}") for i, c in enumerate(named.values())]
 
     def side(df: DataFrame, priority: int, delivered: bool) -> DataFrame:
         return df.select(
             F.col(ID_COLUMN).cast("bigint").alias(ID_COLUMN),
-            carried.alias("_v"),
             F.struct(
                 F.lit(priority).alias("priority"),
                 (F.col("received_at") if delivered else F.lit(None).cast("timestamp")).alias("received_at"),
                 (F.col("file_name") if delivered else F.lit(None).cast("string")).alias("file_name"),
                 (F.col("line_no").cast("bigint") if delivered else F.lit(None).cast("bigint")).alias("line_no"),
-                row_fingerprint(df, fp_cols).alias("fp"),
+                *carried,
             ).alias("_k"),
             F.lit(priority).alias("_priority"),
         )
 
     both = side(snapshot, 0, False).unionByName(side(records, 1, True))
     merged = both.groupBy(ID_COLUMN).agg(
-        F.max_by("_v", "_k").alias("_v"),
         F.max("_k").alias("_k"),
         F.sum("_priority").cast("bigint").alias("versions"),
         F.min("_priority").alias("_min_priority"),
@@ -166,7 +157,7 @@ def merge_versions(
     delivered = F.col("_k.priority") == 1
     return merged.select(
         ID_COLUMN,
-        *[F.col(f"_v.v{i}").alias(n) for i, n in enumerate(names)],
+        *[F.col(f"_k.v{i}").alias(n) for i, n in enumerate(names)],
         F.when(delivered, F.col("_k.file_name")).alias("source_file"),
         F.when(delivered, F.col("_k.line_no")).alias("source_line"),
         (F.col("_min_priority") == 0).alias("in_snapshot"),
