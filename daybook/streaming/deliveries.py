@@ -23,9 +23,11 @@ double-counting lines; late lines are never dropped (no watermark).
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,6 +42,10 @@ from daybook.spec import DEFAULT_SPEC, ID_COLUMN, LABEL_COLUMNS, MEASURE_COLUMNS
 
 LINES_SCHEMA = "file_name string, line_no bigint, line string, received_at timestamp"
 
+# The keyed-state functions below run in Python workers; shipping them by
+# value means executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def delivery_line_stream(
     spark: SparkSession,
