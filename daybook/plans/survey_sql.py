@@ -7,7 +7,9 @@ columns are found by name pattern and unpivoted, and categories come from
 the ``category_rules`` table, so the SQL carries no column list of its own.
 
 ``round1`` reproduces Spark's rounding of a double: the shortest decimal
-form of the value rounded half up.
+form of the value rounded half up.  Rounded means use ``mean_hours``, the
+exact mean over integer minutes, so a true .x5 tie rounds up whatever order
+a parallel sum would add floating-point values in.
 """
 
 from __future__ import annotations
@@ -17,6 +19,11 @@ def round1(x: str) -> str:
     return f"CAST(round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38, 15)), 1) AS DOUBLE)"
 
 
+def mean_hours(m: str) -> str:
+    """Exact mean of an hours column holding whole minutes / 60 (summed as integers)."""
+    return f"(CAST(sum(CAST(round({m} * 60) AS BIGINT)) AS DOUBLE) / count({m}) / 60)"
+
+
 # Rows numbered, activity minutes unpivoted, each activity assigned to the
 # lowest rule_order whose prefix starts its name, minutes summed per row and
 # category (null when any is null), labels attached.
@@ -64,9 +71,9 @@ SELECT working, sex, age, primaryNeeds, work, other FROM summary
 
 COHORT_REPORT_SQL = SUMMARY_CTES + f"""
 SELECT working, sex, age,
-  {round1('avg(primaryNeeds)')} AS primaryNeeds,
-  {round1('avg(work)')} AS work,
-  {round1('avg(other)')} AS other
+  {round1(mean_hours('primaryNeeds'))} AS primaryNeeds,
+  {round1(mean_hours('work'))} AS work,
+  {round1(mean_hours('other'))} AS other
 FROM summary GROUP BY working, sex, age ORDER BY working, sex, age
 """
 
@@ -89,9 +96,9 @@ MEANS_BY_AGE_WORKING_SQL = _means_by("age, working")
 COHORT_MEANS_ROLLUP_SQL = SUMMARY_CTES + f"""
 SELECT CAST(3 - (grouping(working) + grouping(sex) + grouping(age)) AS INTEGER) AS level,
   working, sex, age, count(*) AS respondents,
-  {round1('avg(primaryNeeds)')} AS primaryNeeds,
-  {round1('avg(work)')} AS work,
-  {round1('avg(other)')} AS other
+  {round1(mean_hours('primaryNeeds'))} AS primaryNeeds,
+  {round1(mean_hours('work'))} AS work,
+  {round1(mean_hours('other'))} AS other
 FROM summary GROUP BY CUBE (working, sex, age)
 """
 
@@ -103,9 +110,9 @@ FROM summary GROUP BY working, sex, age
 
 COHORT_MEANS_BY_YEAR_SQL = SUMMARY_CTES + f"""
 SELECT CAST(tuyear AS INTEGER) AS tuyear, working, sex, age, count(*) AS respondents,
-  {round1('avg(primaryNeeds)')} AS primaryNeeds,
-  {round1('avg(work)')} AS work,
-  {round1('avg(other)')} AS other
+  {round1(mean_hours('primaryNeeds'))} AS primaryNeeds,
+  {round1(mean_hours('work'))} AS work,
+  {round1(mean_hours('other'))} AS other
 FROM summary GROUP BY tuyear, working, sex, age
 """
 
@@ -113,9 +120,9 @@ MEANS_BY_DIARY_DAY_SQL = SUMMARY_CTES + f"""
 SELECT CASE WHEN tudiaryday IN (1, 7) THEN 'weekend'
             WHEN tudiaryday BETWEEN 2 AND 6 THEN 'weekday' ELSE 'unknown' END AS day_type,
   working, sex, age, count(*) AS respondents,
-  {round1('avg(primaryNeeds)')} AS primaryNeeds,
-  {round1('avg(work)')} AS work,
-  {round1('avg(other)')} AS other
+  {round1(mean_hours('primaryNeeds'))} AS primaryNeeds,
+  {round1(mean_hours('work'))} AS work,
+  {round1(mean_hours('other'))} AS other
 FROM summary GROUP BY ALL
 """
 
