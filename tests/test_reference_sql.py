@@ -66,3 +66,12 @@ def test_matches_reference_sql(spark, name, folder):
     df = job(spark, d)
     rows = df.collect()
     assert_same_rows(rows, duck_rows(d, sql), df.columns, ordered=ordered, rel=1e-9)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_header_check_matches_reference_sql(spark, folder):
+    from daybook.plans import deliveries, deliveries_sql
+
+    d = tables(folder)
+    df = deliveries.delivery_header_check_job(spark, d)
+    assert_same_rows(df.collect(), duck_rows(d, deliveries_sql.DELIVERY_HEADER_CHECK_SQL), df.columns)
