@@ -54,8 +54,8 @@ def layout_from_catalog(catalog_df: DataFrame) -> list[str]:
 
 
 def strip_cr(line: Column) -> Column:
-    """Drop one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    """Drop exactly one trailing carriage return."""
+    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def _names(text: Column) -> Column:

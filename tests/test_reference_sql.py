@@ -75,3 +75,21 @@ def test_header_check_matches_reference_sql(spark, folder):
     d = tables(folder)
     df = deliveries.delivery_header_check_job(spark, d)
     assert_same_rows(df.collect(), duck_rows(d, deliveries_sql.DELIVERY_HEADER_CHECK_SQL), df.columns)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_line_validation_matches_reference_sql(spark, folder):
+    from daybook.plans import deliveries, deliveries_sql
+
+    d = tables(folder)
+    df = deliveries.delivery_line_validation_job(spark, d)
+    assert_same_rows(df.collect(), duck_rows(d, deliveries_sql.DELIVERY_LINE_VALIDATION_SQL), df.columns)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_late_arrivals_matches_reference_sql(spark, folder):
+    from daybook.plans import deliveries, deliveries_sql
+
+    d = tables(folder)
+    df = deliveries.late_arrivals_job(spark, d)
+    assert_same_rows(df.collect(), duck_rows(d, deliveries_sql.LATE_ARRIVALS_SQL), df.columns)
