@@ -97,3 +97,17 @@ SELECT months_late, count(*) AS lines, count(DISTINCT tucaseid) AS distinct_ids,
   count(DISTINCT file_name) AS files
 FROM valid GROUP BY months_late
 """
+
+INGEST_REPORT_SQL = f"""
+WITH v AS ({DELIVERY_LINE_VALIDATION_SQL}),
+files AS (
+  SELECT file_name, min(received_at) AT TIME ZONE 'UTC' AS received_at FROM diary_lines GROUP BY file_name
+)
+SELECT f.file_name, f.received_at,
+  count(v.line_no) AS data_lines,
+  count(CASE WHEN v.is_valid THEN 1 END) AS valid_lines,
+  count(CASE WHEN NOT v.is_valid THEN 1 END) AS quarantined_lines,
+  count(DISTINCT CASE WHEN v.is_valid THEN v.tucaseid END) AS distinct_ids
+FROM files f LEFT JOIN v USING (file_name)
+GROUP BY f.file_name, f.received_at
+"""

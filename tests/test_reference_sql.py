@@ -93,3 +93,12 @@ def test_late_arrivals_matches_reference_sql(spark, folder):
     d = tables(folder)
     df = deliveries.late_arrivals_job(spark, d)
     assert_same_rows(df.collect(), duck_rows(d, deliveries_sql.LATE_ARRIVALS_SQL), df.columns)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ingest_report_matches_reference_sql(spark, folder):
+    from daybook.plans import deliveries, deliveries_sql
+
+    d = tables(folder)
+    df = deliveries.ingest_deliveries_job(spark, d)
+    assert_same_rows(df.collect(), duck_rows(d, deliveries_sql.INGEST_REPORT_SQL), df.columns)
