@@ -43,8 +43,9 @@ from daybook.llm.components import connected_components
 from daybook.session import checkpoint_dir, scratch_dir
 
 WORDS = 5
-# Table of shingle counts: so many counters in so many chunks.
-COUNTER_BITS, CHUNK = 20, 4096
+# Table of shingle counts: 4 million counters of two bytes, summed in chunks.
+COUNTER_BITS, CHUNK = 22, 8192
+MOST_COUNTED = np.iinfo(np.uint16).max
 BITMAP = 1024
 # So many ids of texts to reread are broadcast (16 MB); more are joined by shuffling.
 MOST_BROADCAST = 1_000_000
@@ -80,12 +81,12 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
     """How many shingles of the corpus fall on each of a fixed number of counters."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << COUNTER_BITS, np.int64)
+        counts = np.zeros(1 << COUNTER_BITS, np.int32)
         for batch in batches:
             hashes = [shingles(t) for t in batch.column(0).to_pylist()]
             if hashes:
-                counts += np.bincount(counter(np.concatenate(hashes)), minlength=len(counts))
-        rows = counts.reshape(-1, CHUNK)
+                counts += np.bincount(counter(np.concatenate(hashes)), minlength=len(counts)).astype(np.int32)
+        rows = np.minimum(counts, MOST_COUNTED).astype(np.uint16).reshape(-1, CHUNK)
         yield pa.RecordBatch.from_arrays(
             [pa.array(range(len(rows)), pa.int32()), pa.array([r.tobytes() for r in rows], pa.binary())],
             names=["chunk", "counts"],
@@ -95,17 +96,18 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
         total = np.zeros(CHUNK, np.int64)
         for batch in batches:
             for part in batch.column("counts").to_pylist():
-                total += np.frombuffer(part, np.int64)
+                total += np.frombuffer(part, np.uint16)
             chunk = batch.column("chunk")[:1]
-        yield pa.RecordBatch.from_arrays([chunk, pa.array([total.tobytes()])], names=["chunk", "counts"])
+        summed = np.minimum(total, MOST_COUNTED).astype(np.uint16)
+        yield pa.RecordBatch.from_arrays([chunk, pa.array([summed.tobytes()])], names=["chunk", "counts"])
 
     summed = (
         docs.select("text").mapInArrow(count, "chunk int, counts binary")
         .groupBy("chunk").applyInArrow(add, "chunk int, counts binary").collect()
     )
-    counts = np.zeros(1 << COUNTER_BITS, np.int64).reshape(-1, CHUNK)
+    counts = np.zeros(1 << COUNTER_BITS, np.uint16).reshape(-1, CHUNK)
     for row in summed:
-        counts[row["chunk"]] = np.frombuffer(bytes(row["counts"]), np.int64)
+        counts[row["chunk"]] = np.frombuffer(bytes(row["counts"]), np.uint16)
     return counts.reshape(-1)
 
 
@@ -116,7 +118,6 @@ def shingle_index(text: Column | str, counts: np.ndarray) -> Column:
     shingles are; ``rare`` and ``common``: the shingles to put in lists, the latter
     being on more lists than an average counter explains; ``bits``: parity bitmap.
     """
-    small = np.minimum(counts, np.iinfo(np.int32).max).astype(np.int32)
     frequent = int(8 * counts.mean() + 1000)
 
     @arrow_udf(
@@ -126,7 +127,7 @@ def shingle_index(text: Column | str, counts: np.ndarray) -> Column:
         rows = []
         for text in texts.to_pylist():
             own = np.unique(shingles(text))
-            found = small[counter(own)]
+            found = counts[counter(own)]
             order = np.lexsort((own, found))[: len(own) - (4 * len(own) + 4) // 5 + 1]
             listed, often = own[order].view(np.int64), found[order] > frequent
             parity = np.bincount((own % np.uint64(BITMAP)).astype(np.int64), minlength=BITMAP) & 1
