@@ -88,19 +88,19 @@ def _bags(texts: list[str], least: int) -> tuple[np.ndarray, list[tuple[np.ndarr
 
 
 def train(
-    texts: list[str], toxic: np.ndarray, share: float, least: int = 5,
+    texts: list[str], toxic: np.ndarray, share: float, least: float = 0.02,
     dims: int = 8, epochs: int = 8, batch: int = 64, rate: float = 0.05, decay: float = 0.01, seed: int = 7,
 ) -> ToxicityModel:
     """Fit embeddings and softmax by Adam on ``texts``; ``share`` of all texts are toxic.
 
-    Buckets found in fewer than ``least`` texts stay at zero.
+    Buckets found in less than the share ``least`` of the texts stay at zero.
     """
     pairs = [(t, int(y)) for t, y in zip(texts, toxic) if t.split()]
     answers = np.array([y for _, y in pairs])
     none = ToxicityModel(np.zeros(BUCKETS, np.float32), 0.0, share)
     if len({*answers.tolist()}) < 2:
         return none
-    used, bags = _bags([t for t, _ in pairs], least)
+    used, bags = _bags([t for t, _ in pairs], max(5, int(least * len(pairs))))
     filled = [k for k, (buckets, _) in enumerate(bags) if len(buckets)]
     bags, answers = [bags[k] for k in filled], answers[filled]
     if len({*answers.tolist()}) < 2:
