@@ -1,6 +1,6 @@
 """Command line: run a survey job on a tables folder.
 
-    python -m daybook [--local] report  TABLES_DIR [--out PATH]
+    python -m daybook [--local] report  TABLES_DIR [--csv FILE] [--out PATH]
     python -m daybook [--local] ingest  TABLES_DIR OUT_DIR
     python -m daybook [--local] merge   TABLES_DIR OUT_PATH
 
@@ -36,6 +36,7 @@ def main(argv: list[str] | None = None) -> None:
     sub = parser.add_subparsers(dest="command", required=True)
     p = sub.add_parser("report", help="cohort report of a tables folder")
     p.add_argument("tables_dir")
+    p.add_argument("--csv", help="survey CSV file to report on instead of the folder's survey table")
     p.add_argument("--out")
     p = sub.add_parser("ingest", help="validate and store delivered lines")
     p.add_argument("tables_dir")
@@ -48,7 +49,12 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = _session(args.local)
     if args.command == "report":
-        df = survey.cohort_report_job(spark, args.tables_dir)
+        if args.csv:
+            df, unmatched = survey.cohort_report_from_csv(spark, args.csv, args.tables_dir)
+        else:
+            df = survey.cohort_report_job(spark, args.tables_dir)
+            unmatched = survey.load_survey(spark, args.tables_dir)[1].unmatched
+        print("Columns of no category:", ", ".join(unmatched))
         if args.out:
             df.write.mode("overwrite").parquet(args.out)
         else:

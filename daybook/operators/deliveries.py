@@ -45,15 +45,14 @@ def ingest_report(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
     """
     files = lines.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
     counts = verdicts.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("data_lines"),
+        F.count("*").alias("data_lines"),
         F.count(F.when(F.col("is_valid"), 1)).alias("valid_lines"),
         F.count(F.when(~F.col("is_valid"), 1)).alias("quarantined_lines"),
+        F.countDistinct(F.when(F.col("is_valid"), F.col(ID_COLUMN))).alias("distinct_ids"),
     )
-    ids = _distinct_per(verdicts.where("is_valid"), "file_name", ID_COLUMN, "distinct_ids")
     zero = F.lit(0).cast("bigint")
     return (
         files.join(counts, "file_name", "left")
-        .join(ids, "file_name", "left")
         .select(
             "file_name",
             "received_at",
@@ -67,9 +66,9 @@ def ingest_report(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def interview_months(tucaseid: Column) -> Column:
-    """Interview year * 12 + month from digits 1-4 and 5-6 of the id."""
+    """Interview year * 12 + month from digits 1-4 and 5-6 of the id; null if it is shorter."""
     s = tucaseid.cast("string")
-    return F.substring(s, 1, 4).cast("int") * 12 + F.substring(s, 5, 2).cast("int")
+    return F.substring(s, 1, 4).try_cast("int") * 12 + F.substring(s, 5, 2).try_cast("int")
 
 
 def interview_month(tucaseid: Column) -> Column:
@@ -84,7 +83,10 @@ def utc_months(ts: Column) -> Column:
 
 
 def late_arrivals(verdicts_with_time: DataFrame) -> DataFrame:
-    """Valid lines per lateness in months, with distinct ids and files."""
+    """Valid lines per lateness in months, with distinct ids and files.
+
+    Lines whose id is too short to hold a month count under null.
+    """
     valid = verdicts_with_time.where("is_valid").select(
         (utc_months(F.col("received_at")) - interview_months(F.col(ID_COLUMN)))
         .cast("int")
@@ -92,17 +94,25 @@ def late_arrivals(verdicts_with_time: DataFrame) -> DataFrame:
         ID_COLUMN,
         "file_name",
     )
-    lines = valid.groupBy("months_late").agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
-    ids = _distinct_per(valid, "months_late", ID_COLUMN, "distinct_ids")
-    files = _distinct_per(valid, "months_late", "file_name", "files")
     return (
-        lines.join(ids, "months_late", "left")
-        .join(files, "months_late", "left")
-        .select("months_late", "lines", "distinct_ids", "files")
+        valid.groupBy("months_late")
+        .agg(
+            F.count("*").alias("lines"),
+            F.countDistinct(ID_COLUMN).alias("distinct_ids"),
+            F.countDistinct("file_name").alias("files"),
+        )
         .orderBy("months_late")
     )
 
 
+def quarantine_reasons(verdicts: DataFrame) -> DataFrame:
+    """Invalid lines per delivered file and reason."""
+    return (
+        verdicts.where(~F.col("is_valid")).groupBy("file_name", "reason")
+        .agg(F.count("*").alias("lines")).orderBy("file_name", "reason")
+    )
+
+
 def monthly_intake(valid: DataFrame) -> DataFrame:
     """Valid lines and distinct ids per interview month (batch form)."""
     keyed = valid.select(interview_month(F.col(ID_COLUMN)).alias("interview_month"), ID_COLUMN)

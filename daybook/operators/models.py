@@ -63,7 +63,10 @@ def working_status_classifier(
     tree = DecisionTreeClassifier(
         featuresCol="_features", labelCol="_y", maxDepth=max_depth, seed=seed, maxBins=64
     )
-    model = Pipeline(stages=[assembler, tree]).fit(examples.where(~is_held_out(F.col(ID_COLUMN))))
+    training = examples.where(~is_held_out(F.col(ID_COLUMN)))
+    if training.isEmpty():  # nothing to learn from, so nothing is predicted
+        return examples.select(ID_COLUMN, "label", F.lit(None).cast("string").alias("predicted")).limit(0)
+    model = Pipeline(stages=[assembler, tree]).fit(training)
     scored = model.transform(examples.where(is_held_out(F.col(ID_COLUMN))))
     return scored.select(
         ID_COLUMN,
@@ -90,8 +93,10 @@ def time_use_clusters(summary: DataFrame, k: int = 4, seed: int = 11) -> tuple[D
     )
     assembler = VectorAssembler(inputCols=list(MEASURE_COLUMNS), outputCol="_features")
     kmeans = KMeans(featuresCol="_features", predictionCol="cluster", k=k, seed=seed, maxIter=40)
-    model = Pipeline(stages=[assembler, kmeans]).fit(rows)
-    assigned = model.transform(rows).drop("_features")
+    if rows.isEmpty():
+        assigned = rows.withColumn("cluster", F.lit(0))
+    else:
+        assigned = Pipeline(stages=[assembler, kmeans]).fit(rows).transform(rows).drop("_features")
     profiles = (
         assigned.groupBy("cluster")
         .agg(F.count(F.lit(1)).alias("respondents"), *[F.avg(m).alias(m) for m in MEASURE_COLUMNS])

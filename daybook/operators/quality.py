@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daybook.functions import age_label, sex_label, working_label
-from daybook.operators.partitioning import spread_small_input
 from daybook.spec import DEFAULT_SPEC, LABEL_COLUMNS, MEASURE_COLUMNS, SurveySpec
 
 # A day is implausible when its three category totals add up to at most
@@ -140,9 +139,8 @@ def column_profile(survey: DataFrame) -> DataFrame:
     }
     integral = [i for i, c in enumerate(cols) if c not in fractional]
     decimal = [i for i, c in enumerate(cols) if c in fractional]
-    rows = spread_small_input(survey)
     # Arrays of primitives explode far cheaper than arrays of structs.
-    long = rows.select(
+    long = survey.select(
         F.posexplode(F.array(*[F.col(cols[i]).cast("bigint") for i in integral])).alias("k", "lv")
     ).select(
         F.element_at(F.array(*[F.lit(i + 1) for i in integral]), F.col("k") + 1).alias("position"),
@@ -151,7 +149,7 @@ def column_profile(survey: DataFrame) -> DataFrame:
     )
     if decimal:
         long = long.unionByName(
-            rows.select(
+            survey.select(
                 F.posexplode(F.array(*[F.col(cols[i]).cast("double") for i in decimal])).alias("k", "dv")
             ).select(
                 F.element_at(F.array(*[F.lit(i + 1) for i in decimal]), F.col("k") + 1).alias("position"),

@@ -77,10 +77,7 @@ def summary_typed(summary: DataFrame) -> DataFrame:
         if isinstance(field.dataType, T.StringType):
             ok = isinstance(have, T.StringType)
         else:
-            ok = isinstance(
-                have,
-                (T.ByteType, T.ShortType, T.IntegerType, T.FloatType, T.DoubleType, T.LongType),
-            ) or (isinstance(have, T.DecimalType))
+            ok = isinstance(have, (T.ByteType, T.ShortType, T.IntegerType, T.FloatType, T.DoubleType))
         if not ok:
             raise ValueError(
                 f"column {field.name!r} of type {have.simpleString()} cannot be read as "

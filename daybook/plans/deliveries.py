@@ -14,7 +14,8 @@ from daybook.operators.summary import classify_table, label_columns, measure_col
 from daybook.spec import LABEL_COLUMNS, MEASURE_COLUMNS
 from daybook.plans.survey import CATALOG, LINES, RULES, SURVEY
 from daybook.sources import delivery
-from daybook.session import scratch_dir, tune_for_wide_rows
+from daybook.session import checkpoint_dir, path_exists, scratch_dir, tune_for_wide_rows
+from daybook.sources.batches import commit_batch
 from daybook.sources.tables import read_table
 
 
@@ -52,6 +53,12 @@ def late_arrivals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliveries.late_arrivals(v)
 
 
+def quarantine_reasons_by_file_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines of each delivered file are quarantined, and why."""
+    lines, layout = _lines_and_layout(spark, tables_dir)
+    return deliveries.quarantine_reasons(delivery.line_verdicts(lines, layout))
+
+
 def monthly_intake_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid delivered lines and distinct ids per interview month (batch)."""
     lines, layout = _lines_and_layout(spark, tables_dir)
@@ -69,24 +76,32 @@ def ingest(
 
     ``out_dir/records`` gets one typed record per valid line (survey columns
     plus file_name, line_no, received_at) and ``out_dir/quarantine`` the
-    invalid lines with their reason and raw text.  Both are written with
-    overwrite through Spark's job commit, so a rerun or a restart after a
-    failure replaces the output instead of adding duplicates.  The report
-    is computed from the written tables.
+    invalid lines with their reason and raw text.  Files taken in before are
+    passed over, so deliveries add up and a rerun changes nothing; one that
+    was interrupted is completed.  The report is computed from the tables.
     """
-    validated = delivery.validate_lines(lines, layout)
-    records_path = os.path.join(out_dir, "records")
-    quarantine_path = os.path.join(out_dir, "quarantine")
-    delivery.typed_records(validated, layout).write.mode("overwrite").parquet(records_path)
-    delivery.quarantined_lines(validated).write.mode("overwrite").parquet(quarantine_path)
-    records = spark.read.parquet(records_path)
-    quarantine = spark.read.parquet(quarantine_path)
-    verdicts = records.select("file_name", F.lit(True).alias("is_valid"), "tucaseid").unionByName(
-        quarantine.select(
-            "file_name", F.lit(False).alias("is_valid"), F.lit(None).cast("bigint").alias("tucaseid")
-        )
+    checkpoint_dir(spark)
+    taken = os.path.join(out_dir, "files")
+    new = lines
+    if path_exists(spark, taken):
+        new = lines.join(spark.read.parquet(taken).select("file_name"), "file_name", "left_anti")
+    files = new.groupBy("file_name").agg(F.min("received_at").alias("received_at")).checkpoint()
+    # The same files always make the same batch.
+    batch = files.agg(F.sum(F.xxhash64("file_name").cast("decimal(38,0)"))).first()[0]
+    if batch is not None:
+        validated = delivery.validate_lines(new, layout).checkpoint()
+        commit_batch(delivery.typed_records(validated, layout), os.path.join(out_dir, "records"), str(batch))
+        commit_batch(delivery.quarantined_lines(validated), os.path.join(out_dir, "quarantine"), str(batch))
+        commit_batch(files, taken, str(batch))
+    elif not path_exists(spark, taken):
+        return deliveries.ingest_report(lines, delivery.line_verdicts(lines, layout))
+    verdicts = spark.read.parquet(os.path.join(out_dir, "records")).select(
+        "file_name", F.lit(True).alias("is_valid"), "tucaseid"
     )
-    return deliveries.ingest_report(lines, verdicts)
+    quarantine = spark.read.parquet(os.path.join(out_dir, "quarantine")).select(
+        "file_name", F.lit(False).alias("is_valid"), F.lit(None).cast("bigint").alias("tucaseid")
+    )
+    return deliveries.ingest_report(lines, verdicts.unionByName(quarantine))
 
 
 def ingest_deliveries_job(
@@ -136,6 +151,19 @@ def write_merged_survey(
     merged.select(*layout).write.mode("overwrite").parquet(out_path)
 
 
+def merged_survey_table_job(
+    spark: SparkSession, tables_dir: str, out_path: str | None = None
+) -> DataFrame:
+    """Write the survey table with deliveries merged in, one row per respondent, and return it.
+
+    Without ``out_path`` it goes to a new folder beside the checkpoints.
+    """
+    lines, layout = _lines_and_layout(spark, tables_dir)
+    out_path = out_path or scratch_dir(spark, "merged-survey")
+    write_merged_survey(read_table(spark, tables_dir, SURVEY), lines, layout, out_path)
+    return spark.read.parquet(out_path)
+
+
 def merged_cohort_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cohort report over the survey after deliveries are merged in.
 

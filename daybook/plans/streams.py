@@ -1,8 +1,9 @@
 """Streaming jobs over the delivery lines of a tables folder.
 
 Each job runs the intake query and then the report query until the
-available input is consumed (``availableNow``), in a fresh folder under the
-session's shared checkpoint folder, and returns the final report.  For a
+available input is consumed (``availableNow``) and returns the final report.
+Given an output folder it goes on from where the last run there stopped; by
+default it starts in a new folder beside the checkpoints.  For a
 continuously running deployment call the functions of
 :mod:`daybook.streaming.deliveries` with processing-time triggers and a
 fixed output folder; the same checkpoints then carry progress across
@@ -18,9 +19,9 @@ from pyspark.sql import functions as F
 
 from daybook.operators.classify import CategoryRules
 from daybook.plans.survey import CATALOG, LINES, RULES
-from daybook.session import path_exists, scratch_dir, tune_for_wide_rows
+from daybook.session import is_folder, path_exists, scratch_dir, tune_for_wide_rows
 from daybook.sources import delivery
-from daybook.sources.tables import read_table
+from daybook.sources.tables import read_table, table_path
 from daybook.spec import LABEL_COLUMNS
 from daybook.streaming import deliveries as stream
 
@@ -34,7 +35,11 @@ INTAKE_STREAM_SCHEMA = "interview_month int, valid_lines bigint, distinct_ids bi
 def _intake(spark: SparkSession, tables_dir: str, out_dir: str) -> list[str]:
     tune_for_wide_rows(spark)
     layout = delivery.layout_from_catalog(read_table(spark, tables_dir, CATALOG))
-    lines = stream.delivery_line_stream(spark, tables_dir, f"{LINES}.parquet")
+    table = table_path(tables_dir, LINES)
+    if is_folder(spark, table):
+        lines = stream.delivery_line_stream(spark, table)
+    else:
+        lines = stream.delivery_line_stream(spark, tables_dir, os.path.basename(table))
     stream.start_intake(lines, layout, out_dir).awaitTermination()
     return layout
 
@@ -46,9 +51,11 @@ def _result(spark: SparkSession, out_dir: str, name: str, schema: str) -> DataFr
     return spark.read.schema(schema).parquet(path)
 
 
-def cohort_report_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cohort_report_stream_job(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Cohort report kept current while delivery lines stream in."""
-    out_dir = scratch_dir(spark, "cohort-report-stream")
+    out_dir = out_dir or scratch_dir(spark, "cohort-report-stream")
     layout = _intake(spark, tables_dir, out_dir)
     rules = CategoryRules.from_table(read_table(spark, tables_dir, RULES))
     classification = rules.classify(layout).require_columns()
@@ -58,9 +65,11 @@ def cohort_report_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _result(spark, out_dir, "cohort_report", COHORT_STREAM_SCHEMA).orderBy(*LABEL_COLUMNS)
 
 
-def monthly_intake_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monthly_intake_stream_job(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Running count of delivered respondents per interview month."""
-    out_dir = scratch_dir(spark, "monthly-intake-stream")
+    out_dir = out_dir or scratch_dir(spark, "monthly-intake-stream")
     layout = _intake(spark, tables_dir, out_dir)
     records = stream.record_stream(spark, out_dir, layout)
     report = stream.monthly_intake_stream(records)

@@ -11,6 +11,8 @@ from daybook.operators import cohorts
 from daybook.operators.classify import CategoryRules, Classification
 from daybook.operators.summary import classify_table, respondent_summary
 from daybook.session import tune_for_wide_rows
+from daybook.sources.csv import read_survey_csv_declared
+from daybook.sources.delivery import layout_from_catalog
 from daybook.sources.tables import read_table
 from daybook.spec import DEFAULT_SPEC, SurveySpec
 
@@ -61,6 +63,22 @@ def cohort_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohorts.cohort_report(summary_of(spark, tables_dir))
 
 
+def cohort_report_from_csv(
+    spark: SparkSession, csv_path: str, tables_dir: str
+) -> tuple[DataFrame, list[str]]:
+    """Cohort report of a survey CSV file, and the columns that belong to no category.
+
+    The file is read in one pass with the columns that the folder's catalogue
+    declares; another header or a malformed record fails the job.
+    """
+    tune_for_wide_rows(spark)
+    names = layout_from_catalog(read_table(spark, tables_dir, CATALOG))
+    rules = CategoryRules.from_table(read_table(spark, tables_dir, RULES))
+    survey = read_survey_csv_declared(spark, csv_path, names)
+    classification = classify_table(survey, rules)
+    return cohorts.cohort_report(respondent_summary(survey, classification)), classification.unmatched
+
+
 def cohort_report_sql_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cohort report through SQL, leaving no view behind."""
     return cohorts.cohort_report_sql(spark, summary_of(spark, tables_dir))

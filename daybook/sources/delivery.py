@@ -20,7 +20,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators.partitioning import spread_small_input
 from daybook.spec import ID_COLUMN, WEIGHT_COLUMN, survey_schema
 
 # Largest number of file descriptors that is broadcast; beyond it the join
@@ -58,8 +57,13 @@ def strip_cr(line: Column) -> Column:
     return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
+def trimmed(text: Column) -> Column:
+    """Text without white space, tabs included, at its ends."""
+    return F.btrim(text, F.lit(" \t\x0b\x0c\r\n"))
+
+
 def _names(text: Column) -> Column:
-    return F.transform(F.split(text, ",", -1), lambda x: F.lower(F.trim(x)))
+    return F.transform(F.split(text, ",", -1), lambda x: F.lower(trimmed(x)))
 
 
 def header_checks(lines: DataFrame, layout: Sequence[str]) -> DataFrame:
@@ -75,7 +79,7 @@ def header_checks(lines: DataFrame, layout: Sequence[str]) -> DataFrame:
         F.col("line").endswith("\r").alias("crlf"),
         strip_cr(F.col("line")).alias("_text"),
     )
-    raw = F.transform(F.split("_text", ",", -1), lambda x: F.trim(x))
+    raw = F.transform(F.split("_text", ",", -1), trimmed)
     names = _names(F.col("_text"))
     out = heads.select(
         "file_name",
@@ -135,7 +139,7 @@ def _join_descriptors(data: DataFrame, desc: DataFrame) -> DataFrame:
 
 def _field(k: int) -> Column:
     """Trimmed text of layout column ``k`` (0-based) of the current line."""
-    return F.trim(F.element_at(F.col("_fields"), F.element_at(F.col("pos"), k + 1)))
+    return trimmed(F.element_at(F.col("_fields"), F.element_at(F.col("pos"), k + 1)))
 
 
 def _bad_field(layout: Sequence[str]) -> Column:
@@ -146,7 +150,7 @@ def _bad_field(layout: Sequence[str]) -> Column:
     w_pos = F.element_at("pos", w_k) if w_k else F.lit(-1)
 
     def bad(x: Column, i: Column) -> Column:
-        t = F.trim(x)
+        t = trimmed(x)
         idx = i + 1
         int_ok = t.rlike(INT_PATTERN)
         return (t != "") & (
@@ -166,7 +170,7 @@ def validate_lines(lines: DataFrame, layout: Sequence[str]) -> DataFrame:
     by header name in a ``_fields`` array plus the file's ``pos`` index.
     """
     desc = file_descriptors(lines, layout)
-    data = spread_small_input(lines.where(F.col("line_no") > 1)).select(
+    data = lines.where(F.col("line_no") > 1).select(
         "file_name",
         "line_no",
         "received_at",
@@ -217,7 +221,7 @@ def typed_records(validated: DataFrame, layout: Sequence[str]) -> DataFrame:
     schema = survey_schema(list(layout))
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     ordered = F.array_join(
-        F.transform("pos", lambda p: F.coalesce(F.trim(F.element_at(F.col("_fields"), p)), F.lit(""))),
+        F.transform("pos", lambda p: F.coalesce(trimmed(F.element_at(F.col("_fields"), p)), F.lit(""))),
         ",",
     )
     return validated.where("is_valid").select(

@@ -2,13 +2,11 @@
 
 Two chained streaming queries, each with its own checkpoint:
 
-1. **Intake** reads delivery lines as a file stream.  Every micro-batch is
-   validated with the batch validation code (header binding by name,
-   quarantine reasons) and written to ``records/batch_id=N`` and
-   ``quarantine/batch_id=N`` with overwrite, so a retried batch replaces its
-   own output and never duplicates it.  A delivered file's lines must arrive
-   together (one source file per delivered file, or several whole files per
-   source file), since a file's header binds its data lines.
+1. **Intake** reads delivery lines as a file stream.  A line is validated
+   with the batch validation code as soon as its file's header has arrived;
+   until then it waits.  Every micro-batch adds its records and its
+   quarantined lines in one step each, and a retried batch leaves in place
+   what it had added, so a report that has read it counts nothing twice.
 2. **Reports** read the typed records as a stream.  Per respondent id a
    state keeps the current version (latest ``received_at``, then greater
    ``file_name``, then greater ``line_no``); when a later version arrives the
@@ -37,7 +35,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from daybook.functions import age_label, employable, null_propagating_sum, sex_label, working_label
 from daybook.operators.classify import Classification
 from daybook.operators.deliveries import interview_month
+from daybook.session import checkpoint_dir
 from daybook.sources import delivery
+from daybook.sources.batches import commit_batch
 from daybook.spec import DEFAULT_SPEC, ID_COLUMN, LABEL_COLUMNS, MEASURE_COLUMNS, SurveySpec, survey_schema
 
 LINES_SCHEMA = "file_name string, line_no bigint, line string, received_at timestamp"
@@ -53,7 +53,10 @@ def delivery_line_stream(
     file_pattern: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Delivery lines (file_name, line_no, line, received_at) as a file stream."""
+    """Delivery lines (file_name, line_no, line, received_at) as a file stream.
+
+    Files are found at any depth below ``source_dir``.
+    """
     reader = (
         spark.readStream.schema(LINES_SCHEMA)
         .option("pathGlobFilter", file_pattern)
@@ -65,14 +68,33 @@ def delivery_line_stream(
 
 
 def _write_batch(layout: Sequence[str], out_dir: str):
+    """Judge each line once its file's header is there, whichever comes first."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        validated = delivery.validate_lines(batch, layout)
-        delivery.typed_records(validated, layout).write.mode("overwrite").parquet(
-            os.path.join(out_dir, "records", f"batch_id={batch_id}")
-        )
-        delivery.quarantined_lines(validated).write.mode("overwrite").parquet(
-            os.path.join(out_dir, "quarantine", f"batch_id={batch_id}")
+        spark, name = batch.sparkSession, str(batch_id)
+        checkpoint_dir(spark)
+
+        def commit(rows: DataFrame, table: str) -> None:
+            commit_batch(rows, os.path.join(out_dir, table), name)
+
+        def committed(table: str) -> DataFrame:
+            return spark.read.schema(f"{LINES_SCHEMA}, batch bigint").parquet(os.path.join(out_dir, table))
+
+        columns = batch.columns
+        commit(batch.where("line_no = 1"), "headers")
+        headers = committed("headers").where(F.col("batch") <= batch_id)
+        data = batch.where("line_no > 1")
+        commit(data.join(headers, "file_name", "left_anti").select(columns), "waiting")
+        fresh = headers.where(F.col("batch") == batch_id)
+        earlier = committed("waiting").where(F.col("batch") < batch_id)
+        due = data.join(headers, "file_name", "left_semi").select(columns).unionByName(
+            earlier.join(fresh, "file_name", "left_semi").select(columns)
         )
+        needed = headers.join(due.select("file_name"), "file_name", "left_semi")
+        needed = needed.select(columns).dropDuplicates(["file_name"])
+        validated = delivery.validate_lines(due.unionByName(needed), layout).checkpoint()
+        commit(delivery.typed_records(validated, layout), "records")
+        commit(delivery.quarantined_lines(validated), "quarantine")
 
     return write
 
@@ -99,7 +121,7 @@ def record_stream(spark: SparkSession, out_dir: str, layout: Sequence[str]) -> D
         ("file_name", T.StringType()),
         ("line_no", T.LongType()),
         ("received_at", T.TimestampType()),
-        ("batch_id", T.LongType()),
+        ("batch", T.LongType()),
     ):
         schema = schema.add(name, dtype)
     return spark.readStream.schema(schema).parquet(os.path.join(out_dir, "records"))
@@ -239,7 +261,14 @@ def monthly_intake_stream(records: DataFrame) -> DataFrame:
 
 
 def start_report(report: DataFrame, out_dir: str, name: str, available_now: bool = True) -> StreamingQuery:
-    """Run a complete-mode report; each batch overwrites ``out_dir/name``."""
+    """Run a complete-mode report; each batch overwrites ``out_dir/name``.
+
+    State is kept on the executors' disks, so it may outgrow their memory.
+    """
+    report.sparkSession.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    )
     target = os.path.join(out_dir, name)
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from daybook.plans.survey import cohort_report_from_csv, cohort_report_job
 from daybook.session import scratch_dir
 from daybook.sources.csv import read_survey_csv_declared, read_survey_csv_inferred
 from tests.conftest import tables
@@ -41,3 +42,22 @@ def test_declared_read_rejects_reordered_header(spark, survey_csv):
     names[6], names[7] = names[7], names[6]
     with pytest.raises(Exception):
         read_survey_csv_declared(spark, path, names).collect()
+
+
+def test_damaged_file_fails_whatever_is_read(spark, survey_csv, tmp_path):
+    names = survey_csv[0].columns
+    row = ["1"] * len(names)
+    for k, damaged in enumerate((["x" if i == 40 else v for i, v in enumerate(row)], row[:-3])):
+        path = tmp_path / f"{k}.csv"
+        path.write_text("\n".join(",".join(r) for r in (names, row, damaged)) + "\n")
+        table = read_survey_csv_declared(spark, str(path), names)
+        with pytest.raises(Exception):
+            table.count()
+        with pytest.raises(Exception):
+            table.select("tucaseid").collect()
+
+
+def test_report_from_csv_equals_report_from_parquet(spark, survey_csv):
+    report, unmatched = cohort_report_from_csv(spark, survey_csv[1], tables("odd"))
+    assert report.collect() == cohort_report_job(spark, tables("odd")).collect()
+    assert "teage" in unmatched and "t010101" not in unmatched

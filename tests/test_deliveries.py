@@ -29,7 +29,7 @@ def judge(lines: list[dict], layout: list[str]) -> dict:
     for r in lines:
         if r["line_no"] == 1:
             text = r["line"][:-1] if r["line"].endswith("\r") else r["line"]
-            headers[r["file_name"]] = [x.strip(" ").lower() for x in text.split(",")]
+            headers[r["file_name"]] = [x.strip(" \t\x0b\x0c\r\n").lower() for x in text.split(",")]
     out = {}
     for r in lines:
         if r["line_no"] <= 1:
@@ -47,7 +47,7 @@ def judge(lines: list[dict], layout: list[str]) -> dict:
         if len(fields) != len(names):
             out[key] = (None, "field_count")
             continue
-        by_name = dict(zip(names, (f.strip(" ") for f in fields)))
+        by_name = dict(zip(names, (f.strip(" \t\x0b\x0c\r\n") for f in fields)))
         if by_name["tucaseid"] == "":
             out[key] = (None, "missing_id")
             continue
@@ -202,3 +202,21 @@ def test_late_arrivals_brute_force(spark, layout):
     assert got == {
         k: (len(v), len({t for t, _ in v}), len({f for _, f in v})) for k, v in expected.items()
     }
+
+
+def test_second_delivery_adds_to_the_first(spark, layout):
+    lines = spark.read.parquet(f"{tables('sf0.01')}/diary_lines.parquet")
+    out = scratch_dir(spark, "additive-test")
+    names = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    jobs.ingest(spark, lines.where(F.col("file_name") == names[0]), layout, out)
+    report = jobs.ingest(spark, lines, layout, out).collect()
+    assert report == jobs.ingest(spark, lines, layout, out).collect()
+    assert spark.read.parquet(f"{out}/records").count() == sum(r.valid_lines for r in report)
+    reasons = ops.quarantine_reasons(delivery.line_verdicts(lines, layout)).collect()
+    assert sum(r.lines for r in reasons) == sum(r.quarantined_lines for r in report)
+
+
+def test_short_ids_have_no_interview_month(spark):
+    rows = [(123, True, "a.csv", datetime(2025, 3, 1)), (2024121234567890, True, "a.csv", datetime(2025, 3, 1))]
+    frame = spark.createDataFrame(rows, "tucaseid long, is_valid boolean, file_name string, received_at timestamp")
+    assert [tuple(r) for r in ops.late_arrivals(frame).collect()] == [(None, 1, 1, 1), (3, 1, 1, 1)]

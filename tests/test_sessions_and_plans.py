@@ -40,13 +40,3 @@ def test_filter_pushed_to_scan_and_no_python(spark):
 def test_partial_aggregation_before_shuffle(spark):
     plan = _plan(survey.cohort_report_job(spark, tables("sf0.01")))
     assert "partial_sum" in plan or "partial_count" in plan
-
-
-def test_spread_only_small_inputs(spark):
-    from daybook.operators.partitioning import spread_small_input
-
-    cores = spark.sparkContext.defaultParallelism
-    small = spark.range(10).coalesce(1)
-    assert spread_small_input(small).rdd.getNumPartitions() == cores
-    large = spark.range(10_000).repartition(cores * 2)
-    assert spread_small_input(large) is large

@@ -10,6 +10,8 @@ from daybook.operators import cohorts, deliveries as ops
 from daybook.operators.classify import CategoryRules
 from daybook.operators.summary import label_columns, measure_columns
 from daybook.functions import employable
+from daybook.plans.deliveries import monthly_intake_job
+from daybook.plans.streams import monthly_intake_stream_job
 from daybook.session import scratch_dir
 from daybook.sources import delivery
 from daybook.spec import LABEL_COLUMNS, MEASURE_COLUMNS
@@ -74,3 +76,31 @@ def test_stream_restart_matches_batch(spark):
     monthly = sorted(tuple(r) for r in spark.read.parquet(os.path.join(out, "monthly")).collect())
     batch = ops.monthly_intake(delivery.validate_lines(lines, layout).where("is_valid").select("tucaseid"))
     assert monthly == sorted(tuple(r) for r in batch.collect())
+
+
+def test_lines_apart_from_their_header_and_retried_batches(spark):
+    d = tables("sf0.001")
+    lines = spark.read.parquet(f"{d}/diary_lines.parquet")
+    layout = delivery.layout_from_catalog(spark.read.parquet(f"{d}/column_catalog.parquet"))
+    out = scratch_dir(spark, "apart-test")
+    write = stream._write_batch(layout, out)
+    parts = [lines.where("line_no % 3 = 2"), lines.where("line_no % 3 = 1"), lines.where("line_no % 3 = 0")]
+    for number, part in enumerate(parts):
+        write(part, number)
+    expected = delivery.parse_lines(lines, layout).select("file_name", "line_no").collect()
+    files = sorted(r[0] for r in spark.read.parquet(f"{out}/records").select(F.input_file_name()).distinct().collect())
+    write(parts[1], 1)  # the batch is tried again after its records have been read
+    records = spark.read.parquet(f"{out}/records")
+    assert sorted(records.select("file_name", "line_no").collect()) == sorted(expected)
+    assert sorted(r[0] for r in records.select(F.input_file_name()).distinct().collect()) == files
+
+
+def test_job_reads_a_folder_table_and_resumes(spark):
+    d, base = tables("sf0.001"), scratch_dir(spark, "folder-test")
+    lines = spark.read.parquet(f"{d}/diary_lines.parquet")
+    lines.repartition(3).write.parquet(f"{base}/diary_lines.parquet")
+    for name in ("column_catalog", "category_rules"):
+        spark.read.parquet(f"{d}/{name}.parquet").write.parquet(f"{base}/{name}.parquet")
+    first = monthly_intake_stream_job(spark, base, f"{base}/out").collect()
+    assert first == monthly_intake_job(spark, d).collect()
+    assert monthly_intake_stream_job(spark, base, f"{base}/out").collect() == first
