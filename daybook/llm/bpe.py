@@ -18,6 +18,7 @@ from __future__ import annotations
 import heapq
 import json
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -26,8 +27,10 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 
-# Pieces remembered per worker process; about 100 MB for each of two stores.
-CACHE_ENTRIES = 400_000
+from daybook.llm.remembered import Remembered
+
+# Pieces remembered per worker process; twice as many, some 200 MB, before old ones go.
+CACHE_ENTRIES = 500_000
 
 # The split pattern of byte-level BPE vocabularies.
 PIECES = regex.compile(
@@ -49,25 +52,6 @@ def byte_symbols() -> list[str]:
     return [chr(b) if b in own else chr(next(spare)) for b in range(256)]
 
 
-class PieceIds(dict):
-    """Remembered ids (int32 bytes) of pieces, each with ``lead`` put before it."""
-
-    def __init__(self, tokenizer: BytePairTokenizer, lead: str) -> None:
-        super().__init__()
-        self.tokenizer, self.lead = tokenizer, lead
-
-    def __missing__(self, rest: str) -> bytes:
-        pieces = PIECES.findall(self.lead + rest)
-        if len(pieces) == 1:
-            ids = np.array(self.tokenizer.merge(pieces[0].encode()), np.int32).tobytes()
-        else:
-            ids = b"".join(map(self.tokenizer.piece, pieces))
-        if len(self) >= CACHE_ENTRIES:
-            self.clear()
-        self[rest] = ids
-        return ids
-
-
 class BytePairTokenizer:
     """One vocabulary file: encodes texts to ids and decodes them."""
 
@@ -94,7 +78,15 @@ class BytePairTokenizer:
         self.added_pattern = (
             regex.compile("(" + "|".join(map(regex.escape, added)) + ")") if added else None
         )
-        self.spaced, self.plain = PieceIds(self, " "), PieceIds(self, "")
+        # Ids of pieces, as int32 bytes: those with a space before them, and others.
+        self.spaced = Remembered(lambda rest: self._pieces(" " + rest), CACHE_ENTRIES)
+        self.plain = Remembered(self._pieces, CACHE_ENTRIES // 4)
+
+    def _pieces(self, text: str) -> bytes:
+        pieces = PIECES.findall(text)
+        if len(pieces) == 1:
+            return array("i", self.merge(text.encode())).tobytes()
+        return b"".join(map(self.piece, pieces))
 
     def merge(self, data: bytes) -> list[int]:
         """Ids of one piece: apply the lowest-ranked merge, leftmost first, until none is left."""
@@ -183,7 +175,12 @@ def decode(ids: Column | str, path: str) -> Column:
 
     @arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
-        tokenizer = load_tokenizer(path)
-        return pa.array([None if i is None else tokenizer.decode(i) for i in lists.to_pylist()], pa.string())
+        join, strings = b"".join, load_tokenizer(path).strings
+        flat, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+        texts = [
+            join(map(strings.__getitem__, flat[start:end].tolist())).decode("utf-8", "replace")
+            for start, end in zip(ends, ends[1:])
+        ]
+        return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
     return decoded(ids)

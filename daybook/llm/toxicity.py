@@ -26,12 +26,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from daybook.llm.folds import sample_per_class
+from daybook.llm.remembered import Remembered
 
 BUCKETS = 1 << 20
+# Small samples are gone through more often, to make so many steps.
+LEAST_STEPS = 300
 # Shorter texts count as having so many words, the rest of them neutral.
 LEAST_WORDS = 16
-# Words remembered per worker; about 60 MB when full.
-CACHE_ENTRIES = 400_000
+# Words remembered per worker; twice as many, some 150 MB, before old ones go.
+CACHE_ENTRIES = 500_000
 
 
 def subwords(word: str) -> list[int]:
@@ -52,18 +55,9 @@ class ToxicityModel:
     prior: float
 
 
-class WordOdds(dict):
-    """Remembered log odds of words."""
-
-    def __init__(self, weights: np.ndarray) -> None:
-        super().__init__()
-        self.weights = weights
-
-    def __missing__(self, word: str) -> float:
-        if len(self) >= CACHE_ENTRIES:
-            self.clear()
-        self[word] = odds = float(self.weights[subwords(word)].mean())
-        return odds
+def word_odds(weights: np.ndarray) -> Remembered:
+    """Log odds of words."""
+    return Remembered(lambda word: float(weights[subwords(word)].mean()), CACHE_ENTRIES)
 
 
 def _bags(texts: list[str], least: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
@@ -113,7 +107,7 @@ def train(
     ]
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in params]
     step = 0
-    for _ in range(epochs):
+    for _ in range(max(epochs, LEAST_STEPS * batch // len(bags))):
         order = rng.permutation(len(bags))
         for start in range(0, len(order), batch):
             rows = order[start : start + batch]
@@ -183,9 +177,9 @@ def score(text: Column | str, model: ToxicityModel) -> Column:
 _current: list = []
 
 
-def _word_odds(model: ToxicityModel) -> WordOdds:
+def _word_odds(model: ToxicityModel) -> Remembered:
     """The worker's store for this model; it outlives tasks, and one is kept at a time."""
     key = hash(model.weights.tobytes())
     if not _current or _current[0] != key:
-        _current[:] = [key, WordOdds(model.weights)]
+        _current[:] = [key, word_odds(model.weights)]
     return _current[1]

@@ -13,19 +13,19 @@ from daybook.llm import language_profiles, quality_rules, toxicity
 def test_toxicity_learns_stems_and_their_misspellings(words):
     rng = random.Random(4)
     # "Grumble" words stand for insults in this made-up corpus.
-    texts = [words(20) for _ in range(400)]
-    toxic = np.array([i % 2 for i in range(400)])
+    texts = [words(20) for _ in range(1600)]
+    toxic = np.array([i % 2 for i in range(1600)])
     endings = ["", "r", "rs", "d", "ing"]
     texts = [f"{t} grumble{rng.choice(endings)} {words(5)}" if y else t for t, y in zip(texts, toxic)]
-    model = toxicity.train(texts[:300], toxic[:300], 0.5)
-    odds = toxicity.WordOdds(model.weights)
+    model = toxicity.train(texts[:1200], toxic[:1200], 0.5)
+    odds = toxicity.word_odds(model.weights)
     assert odds["grumbleness"] > 0 and odds["grumbel"] > np.median([odds[w] for w in words(50).split()])
 
     def predicted(text):
         found = {*text.lower().split()}
         return model.bias + sum(map(odds.__getitem__, found)) / len(found) > 0
 
-    right = [predicted(t) == y for t, y in zip(texts[300:], toxic[300:])]
+    right = [predicted(t) == y for t, y in zip(texts[1200:], toxic[1200:])]
     assert np.mean(right) > 0.9
 
 
