@@ -140,8 +140,7 @@ def cohort_sizes(summary_with_id: DataFrame) -> DataFrame:
 
     Distinct ids are counted in two levels: first per (cohort, id), shuffled
     on both so a cohort's ids spread over all tasks, then per cohort with
-    map-side partial sums.  A plain ``countDistinct`` would send every id of
-    a cohort to a single task.
+    map-side partial sums.
     """
     per_id = summary_with_id.groupBy(*LABEL_COLUMNS, "tucaseid").agg(
         F.count(F.lit(1)).alias("_rows"),
