@@ -17,7 +17,8 @@ What keeps the search small without losing a link:
 * On each list all texts are first searched from the most typical one.  That
   links nearly all of a large group of near copies.  Then only texts on lists
   whose members are not yet connected are searched against the others.
-* Pairs whose parity bitmaps differ in too many places are not searched.
+* Pairs whose sizes or parity bitmaps rule out a link are dropped inside the join
+  that finds them, and are never searched.
 
 Words are runs of anything but ASCII white space, with A-Z in lower case.  A
 text of fewer than five words has all of them as its only shingle; null texts
@@ -29,8 +30,10 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from functools import reduce
 from itertools import groupby
 from math import log2
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -92,18 +95,18 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
             names=["chunk", "counts"],
         )
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CHUNK, np.int64)
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summed = np.zeros(CHUNK, np.int64)
         for batch in batches:
             for part in batch.column("counts").to_pylist():
-                total += np.frombuffer(part, np.uint16)
+                summed += np.frombuffer(part, np.uint16)
             chunk = batch.column("chunk")[:1]
-        summed = np.minimum(total, MOST_COUNTED).astype(np.uint16)
-        yield pa.RecordBatch.from_arrays([chunk, pa.array([summed.tobytes()])], names=["chunk", "counts"])
+        counts = np.minimum(summed, MOST_COUNTED).astype(np.uint16)
+        yield pa.RecordBatch.from_arrays([chunk, pa.array([counts.tobytes()])], names=["chunk", "counts"])
 
     summed = (
         docs.select("text").mapInArrow(count, "chunk int, counts binary")
-        .groupBy("chunk").applyInArrow(add, "chunk int, counts binary").collect()
+        .groupBy("chunk").applyInArrow(total, "chunk int, counts binary").collect()
     )
     counts = np.zeros(1 << COUNTER_BITS, np.uint16).reshape(-1, CHUNK)
     for row in summed:
@@ -121,7 +124,7 @@ def shingle_index(text: Column | str, counts: np.ndarray) -> Column:
     frequent = int(8 * counts.mean() + 1000)
 
     @arrow_udf(
-        "struct<n: long, set_id: long, typical: long, rare: array<long>, common: array<long>, bits: binary>"
+        "struct<n: long, set_id: long, typical: long, rare: array<long>, common: array<long>, bits: array<long>>"
     )
     def index(texts: pa.Array) -> pa.Array:
         rows = []
@@ -134,11 +137,11 @@ def shingle_index(text: Column | str, counts: np.ndarray) -> Column:
             rows.append((
                 len(own), np.uint64(xxh3_64_intdigest(own.tobytes())).astype(np.int64),
                 int(found.mean()) if len(own) else 0, listed[~often], listed[often],
-                np.packbits(parity.astype(np.uint8)).tobytes(),
+                np.packbits(parity.astype(np.uint8)).view(np.int64),
             ))
         columns = list(zip(*rows)) or [[]] * 6
         hashes = pa.list_(pa.int64())
-        types = [pa.int64(), pa.int64(), pa.int64(), hashes, hashes, pa.binary()]
+        types = [pa.int64(), pa.int64(), pa.int64(), hashes, hashes, hashes]
         return pa.StructArray.from_arrays(
             [pa.array(list(c), t) for c, t in zip(columns, types)],
             names=["n", "set_id", "typical", "rare", "common", "bits"],
@@ -216,29 +219,26 @@ def _linked(query_id: Column, query: Column, other: Column) -> Column:
     return linked(query_id, query, other)
 
 
-def _close_bitmaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Drop pairs ``a, b`` whose sizes or parity bitmaps rule out a link."""
+def _may_link(a: str, b: str) -> Column:
+    """Whether sizes and parity bitmaps allow a link; columns are ``n_`` and ``bits_`` with ``a`` or ``b``.
 
-    @arrow_udf("boolean")
-    def close(n: pa.Array, m: pa.Array, bits: pa.Array, others: pa.Array) -> pa.Array:
-        n, m = n.to_numpy(), m.to_numpy()
-        first, second = (
-            np.frombuffer(b"".join(x.to_pylist()), np.uint64).reshape(len(n), -1) for x in (bits, others)
-        )
-        differ = np.bitwise_count(first ^ second).sum(axis=1, dtype=np.int64)
-        return pa.array(differ <= n + m - 2 * least_overlap(n, m))
+    Linked texts differ in at most a ninth of their shingles taken together, and
+    every bit that differs takes one of these.
+    """
+    n, m = F.col(f"n_{a}"), F.col(f"n_{b}")
+    words = [[F.get(f"bits_{end}", F.lit(k)) for end in (a, b)] for k in range(BITMAP // 64)]
+    differ = reduce(add, (F.bit_count(x.bitwiseXOR(y)) for x, y in words))
+    return (5 * F.least(n, m) >= 4 * F.greatest(n, m)) & (9 * differ <= n + m)
 
-    for end in "ab":
-        own = sets.select(F.col("set_id").alias(end), F.col("n").alias(f"n_{end}"), F.col("bits").alias(f"bits_{end}"))
-        pairs = pairs.join(own, end)
-    sizes = (5 * F.least("n_a", "n_b") >= 4 * F.greatest("n_a", "n_b"))
-    return pairs.where(sizes).where(close("n_a", "n_b", "bits_a", "bits_b")).select("a", "b")
+
+def _sizes_and_bits(sets: DataFrame, end: str) -> DataFrame:
+    return sets.select(F.col("set_id").alias(end), F.col("n").alias(f"n_{end}"), F.col("bits").alias(f"bits_{end}"))
 
 
 def _search_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
     """The linked ones among pairs ``a, b`` of set ids."""
     spark = docs.sparkSession
-    _close_bitmaps(pairs, sets).write.parquet(f"{folder}/pairs")
+    pairs.write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     wanted = wanted.join(sets.select("set_id", "first_id"), "set_id").select(F.col("first_id").alias("doc_id"))
@@ -299,6 +299,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         lists.join(heads, "shingle").where("set_id != head")
         .select(F.col("head").alias("a"), F.col("set_id").alias("b")).distinct()
     )
+    pairs = pairs.join(_sizes_and_bits(sets, "b"), "b").join(_sizes_and_bits(sets, "a"), "a")
+    pairs = pairs.where(_may_link("a", "b")).select("a", "b")
     links = _search_pairs(pairs, sets, docs, f"{folder}/from-heads")
     groups = connected_components(links)
 
@@ -314,14 +316,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     mixed = mixed.join(head_groups, "head", "left").select(
         "shingle", "head", F.coalesce("head_component", "head").alias("head_component")
     )
-    members = grouped.join(mixed, "shingle").where("set_id != head")
+    members = (
+        grouped.join(mixed, "shingle").where("set_id != head").withColumnRenamed("set_id", "b")
+        .join(_sizes_and_bits(sets, "b"), "b")
+    )
     apart = members.where("component != head_component").select(
-        "shingle", F.col("set_id").alias("a"), F.col("component").alias("component_a")
+        "shingle", F.col("component").alias("component_a"),
+        F.col("b").alias("a"), F.col("n_b").alias("n_a"), F.col("bits_b").alias("bits_a"),
     )
     rest = (
         apart.join(members, "shingle").where("component != component_a")
-        .where("component = head_component or a < set_id")
-        .select("a", F.col("set_id").alias("b")).distinct()
+        .where("component = head_component or a < b").where(_may_link("a", "b"))
+        .select("a", "b").distinct()
     )
     more = _search_pairs(rest, sets, docs, f"{folder}/rest")
     groups = connected_components(links.unionByName(more))
