@@ -295,31 +295,29 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     heads = ranked.groupBy("shingle").agg(F.max_by("set_id", "rank").alias("head"), F.count("*").alias("length"))
     heads.write.parquet(f"{folder}/heads")
     heads = spark.read.parquet(f"{folder}/heads").where("length > 1")
-    pairs = (
-        lists.join(heads, "shingle").where("set_id != head")
-        .select(F.col("head").alias("a"), F.col("set_id").alias("b")).distinct()
-    )
+    lists.join(heads, "shingle").where("set_id != head").write.parquet(f"{folder}/members")
+    members = spark.read.parquet(f"{folder}/members")
+    pairs = members.select(F.col("head").alias("a"), F.col("set_id").alias("b")).distinct()
     pairs = pairs.join(_sizes_and_bits(sets, "b"), "b").join(_sizes_and_bits(sets, "a"), "a")
     pairs = pairs.where(_may_link("a", "b")).select("a", "b")
     links = _search_pairs(pairs, sets, docs, f"{folder}/from-heads")
     groups = connected_components(links)
 
     # Then the texts not connected with the head of a list, against all others on it.
-    grouped = lists.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "shingle", "set_id", F.coalesce("component", "set_id").alias("component")
-    )
-    mixed = (
-        grouped.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-        .where("x != y").select("shingle").join(heads.where("length > 2"), "shingle")
-    )
+    # Lists of two are done with.
+    own_groups = groups.select(F.col("node").alias("set_id"), "component")
     head_groups = groups.select(F.col("node").alias("head"), F.col("component").alias("head_component"))
-    mixed = mixed.join(head_groups, "head", "left").select(
-        "shingle", "head", F.coalesce("head_component", "head").alias("head_component")
-    )
-    members = (
-        grouped.join(mixed, "shingle").where("set_id != head").withColumnRenamed("set_id", "b")
-        .join(_sizes_and_bits(sets, "b"), "b")
+    (
+        members.where("length > 2").join(own_groups, "set_id", "left").join(head_groups, "head", "left")
+        .select(
+            "shingle", F.col("set_id").alias("b"), F.coalesce("component", "set_id").alias("component"),
+            F.coalesce("head_component", "head").alias("head_component"),
+        )
+        .write.parquet(f"{folder}/grouped")
     )
+    grouped = spark.read.parquet(f"{folder}/grouped")
+    mixed = grouped.where("component != head_component").select("shingle").distinct()
+    members = grouped.join(mixed, "shingle", "left_semi").join(_sizes_and_bits(sets, "b"), "b")
     apart = members.where("component != head_component").select(
         "shingle", F.col("component").alias("component_a"),
         F.col("b").alias("a"), F.col("n_b").alias("n_a"), F.col("bits_b").alias("bits_a"),
