@@ -11,6 +11,7 @@ from daybook.functions.measures import (
     null_propagating_sum,
     round_half_up,
     weighted_mean,
+    whole_minutes,
 )
 
 __all__ = [
@@ -22,5 +23,6 @@ __all__ = [
     "round_half_up",
     "sex_label",
     "weighted_mean",
+    "whole_minutes",
     "working_label",
 ]

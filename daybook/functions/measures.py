@@ -29,6 +29,11 @@ def hours(minutes: Column, minutes_per_hour: int = 60) -> Column:
     return minutes.cast("double") / F.lit(minutes_per_hour)
 
 
+def whole_minutes(hours_col: Column, minutes_per_hour: int = 60) -> Column:
+    """The minutes that an hours column was made from, as an exact integer."""
+    return F.round(hours_col * F.lit(minutes_per_hour)).cast("bigint")
+
+
 def exact_mean_hours(hours_col: Column, minutes_per_hour: int = 60) -> Column:
     """Mean of an hours column whose values are whole minutes / ``minutes_per_hour``.
 
@@ -37,7 +42,7 @@ def exact_mean_hours(hours_col: Column, minutes_per_hour: int = 60) -> Column:
     half up is decided on the true value, not on floating-point noise of a
     long sum.  Nulls are skipped; the mean of no value is null.
     """
-    minutes = F.round(hours_col * F.lit(minutes_per_hour)).cast("bigint")
+    minutes = whole_minutes(hours_col, minutes_per_hour)
     return F.try_divide(F.sum(minutes).cast("double"), F.count(hours_col)) / F.lit(minutes_per_hour)
 
 

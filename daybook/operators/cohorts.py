@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybook.functions import exact_mean_hours, round_half_up, weighted_mean
+from daybook.functions import exact_mean_hours, round_half_up, weighted_mean, whole_minutes
 from daybook.operators.summary import summary_typed
 from daybook.spec import LABEL_COLUMNS, MEASURE_COLUMNS, SUMMARY_SCHEMA
 
@@ -116,13 +116,21 @@ def cohort_means_rollup(summary: DataFrame) -> DataFrame:
     """Means for every grouping set of (working, sex, age), the total included.
 
     ``level`` is the number of labels grouped; labels outside the grouping
-    set are null.  One ``cube`` aggregates every set from the same rows.
+    set are null.  Rows are first reduced to sums and counts per cohort, so
+    that ``cube`` multiplies a dozen rows and not the whole table.
     """
-    gid = F.grouping_id(*LABEL_COLUMNS)
-    out = summary.cube(*LABEL_COLUMNS).agg(
-        gid.alias("_gid"),
+    cohorts = summary.groupBy(*LABEL_COLUMNS).agg(
         F.count(F.lit(1)).alias("respondents"),
-        *_mean_columns(MEASURE_COLUMNS, rounded=True),
+        *[F.sum(whole_minutes(F.col(m))).alias(f"{m}_sum") for m in MEASURE_COLUMNS],
+        *[F.count(m).alias(f"{m}_n") for m in MEASURE_COLUMNS],
+    )
+    means = {
+        m: F.try_divide(F.sum(f"{m}_sum").cast("double"), F.sum(f"{m}_n")) / F.lit(60) for m in MEASURE_COLUMNS
+    }
+    out = cohorts.cube(*LABEL_COLUMNS).agg(
+        F.grouping_id(*LABEL_COLUMNS).alias("_gid"),
+        F.sum("respondents").alias("respondents"),
+        *[round_half_up(mean).alias(m) for m, mean in means.items()],
     )
     # grouping_id has one bit per label, set when the label is rolled up.
     level = F.lit(3) - (
@@ -138,9 +146,8 @@ def cohort_means_rollup(summary: DataFrame) -> DataFrame:
 def cohort_sizes(summary_with_id: DataFrame) -> DataFrame:
     """Rows per cohort, distinct respondent ids, and non-null count per measure.
 
-    Distinct ids are counted in two levels: first per (cohort, id), shuffled
-    on both so a cohort's ids spread over all tasks, then per cohort with
-    map-side partial sums.
+    One row per (cohort, id) is made first, which serves the distinct ids and
+    all other counts alike; these are then added up per cohort.
     """
     per_id = summary_with_id.groupBy(*LABEL_COLUMNS, "tucaseid").agg(
         F.count(F.lit(1)).alias("_rows"),

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.operators.quality import row_fingerprint
 from daybook.sources.delivery import header_checks
 from daybook.spec import ID_COLUMN
 
@@ -131,9 +132,9 @@ def merge_versions(
     Snapshot rows and delivered records are unioned and reduced per id with
     ``max`` over a version struct: deliveries beat the snapshot, then the
     latest ``received_at``, the greater ``file_name`` and the greater
-    ``line_no``; the carried values close the order, so the choice between
-    differing snapshot rows is deterministic and re-applying deliveries
-    changes nothing.  ``max`` is partially aggregated, so exact copies and
+    ``line_no``.  Between differing snapshot rows a hash of the whole row
+    decides: no value is favoured, and all results drawn from one table choose
+    the same row.  ``max`` is partially aggregated, so exact copies and
     hot ids collapse map-side before the shuffle, and only ``values`` (named
     columns, or expressions computed per row before the shuffle) travel with
     the key, never more of the wide row than a caller needs.
@@ -153,6 +154,7 @@ def merge_versions(
                 (F.col("received_at") if delivered else F.lit(None).cast("timestamp")).alias("received_at"),
                 (F.col("file_name") if delivered else F.lit(None).cast("string")).alias("file_name"),
                 (F.col("line_no").cast("bigint") if delivered else F.lit(None).cast("bigint")).alias("line_no"),
+                (F.lit(0).cast("bigint") if delivered or not carried else row_fingerprint(df)["h1"]).alias("row_hash"),
                 *carried,
             ).alias("_k"),
             F.lit(priority).alias("_priority"),

@@ -20,10 +20,13 @@ def _total() -> F.Column:
 
 
 def daily_total_audit(summary: DataFrame) -> DataFrame:
-    """Summary rows whose total hours are <= 0 or >= 24.1 (null totals pass)."""
-    return summary.withColumn("sumTimeUsagePerRow", _total()).where(
-        (F.col("sumTimeUsagePerRow") <= LOW_HOURS) | (F.col("sumTimeUsagePerRow") >= HIGH_HOURS)
-    )
+    """Summary rows whose total hours are <= 0 or >= 24.1 (null totals pass).
+
+    The total is tested as the only element of an array: the filter then adds
+    up each row's activities once, not once for each bound.
+    """
+    outside = F.exists(F.array(_total()), lambda t: (t <= LOW_HOURS) | (t >= HIGH_HOURS))
+    return summary.where(outside).withColumn("sumTimeUsagePerRow", _total())
 
 
 def _audit_counts_columns() -> list:

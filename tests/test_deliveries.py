@@ -10,6 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook.operators import deliveries as ops
+from daybook.operators.classify import CategoryRules
+from daybook.operators.cohorts import cohort_means
+from daybook.operators.summary import classify_table, respondent_summary
 from daybook.plans import deliveries as jobs
 from daybook.session import scratch_dir
 from daybook.sources import delivery
@@ -186,6 +189,52 @@ def test_upsert_and_merged_table(spark):
     assert bad.count() == 0
 
 
+def test_merged_values_and_report(spark, layout):
+    d = tables("odd")
+    lines = pq.read_table(f"{d}/diary_lines.parquet").to_pylist()
+    headers = {r["file_name"]: r["line"].strip().lower().split(",") for r in lines if r["line_no"] == 1}
+    verdicts = judge(lines, layout)
+    latest: dict[int, tuple] = {}
+    for r in lines:
+        tid, reason = verdicts.get((r["file_name"], r["line_no"]), (None, "header"))
+        if reason is None:
+            version = (r["received_at"], r["file_name"], r["line_no"], r["line"])
+            latest[tid] = max(latest.get(tid, version), version)
+    snapshot: dict[int, list] = {}
+    for r in pq.read_table(f"{d}/diary_summary.parquet").to_pylist():
+        snapshot.setdefault(r["tucaseid"], []).append([r[c] for c in layout])
+
+    merged = jobs.merged_survey_table_job(spark, d)
+    key = layout.index("tucaseid")
+    rows = {r[key]: list(r) for r in merged.select(*layout).collect()}
+    assert rows.keys() == latest.keys() | snapshot.keys()
+    for tid, row in rows.items():
+        if tid in latest:
+            _, name, _, line = latest[tid]
+            fields = {n.strip(): v.strip() for n, v in zip(headers[name], line.split(","))}
+            assert row == [
+                None if fields[c] == "" else float(fields[c]) if c == "tufnwgtp" else int(fields[c]) for c in layout
+            ]
+        else:
+            assert row in snapshot[tid]
+
+    # The report drawn from the deliveries directly equals that over the written table.
+    rules = CategoryRules.from_table(spark.read.parquet(f"{d}/category_rules.parquet"))
+    summary = respondent_summary(merged, classify_table(merged, rules))
+    assert jobs.merged_cohort_report_job(spark, d).collect() == cohort_means(summary, respondents=True).collect()
+
+
+def test_choice_between_snapshot_rows_is_shared(spark):
+    rows = [(i, telfs, minutes) for i in range(40) for telfs, minutes in ((1, 900), (3, 5), (5, 100))]
+    snapshot = spark.createDataFrame(rows, "tucaseid long, telfs int, t010101 int")
+    records = spark.createDataFrame(
+        [], "tucaseid long, telfs int, t010101 int, received_at timestamp, file_name string, line_no long"
+    )
+    one = {r.tucaseid: r.telfs for r in ops.merge_versions(snapshot, records, ["telfs"]).collect()}
+    both = {r.tucaseid: r.telfs for r in ops.merge_versions(snapshot, records, ["t010101", "telfs"]).collect()}
+    assert one == both and set(one.values()) == {1, 3, 5}
+
+
 def test_late_arrivals_brute_force(spark, layout):
     d = tables("sf0.01")
     lines = pq.read_table(f"{d}/diary_lines.parquet").to_pylist()
