@@ -91,7 +91,8 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
                 counts += np.bincount(counter(np.concatenate(hashes)), minlength=len(counts)).astype(np.int32)
         rows = np.minimum(counts, MOST_COUNTED).astype(np.uint16).reshape(-1, CHUNK)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(range(len(rows)), pa.int32()), pa.array([r.tobytes() for r in rows], pa.binary())],
+            [pa.array(range(len(rows)), pa.int32()),
+             pa.array([pa.compress(r.tobytes(), codec="zstd", asbytes=True) for r in rows], pa.binary())],
             names=["chunk", "counts"],
         )
 
@@ -99,7 +100,7 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
         summed = np.zeros(CHUNK, np.int64)
         for batch in batches:
             for part in batch.column("counts").to_pylist():
-                summed += np.frombuffer(part, np.uint16)
+                summed += np.frombuffer(pa.decompress(part, 2 * CHUNK, codec="zstd", asbytes=True), np.uint16)
             chunk = batch.column("chunk")[:1]
         counts = np.minimum(summed, MOST_COUNTED).astype(np.uint16)
         yield pa.RecordBatch.from_arrays([chunk, pa.array([counts.tobytes()])], names=["chunk", "counts"])
@@ -269,24 +270,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs.select("doc_id", index.alias("i")).select("doc_id", "i.*").write.parquet(f"{folder}/index")
     entries = spark.read.parquet(f"{folder}/index")
 
-    # One entry per set of shingles.
-    same = [F.any_value(c).alias(c) for c in ("n", "typical", "rare", "common", "bits")]
-    (
-        entries.where("n > 0 and doc_id is not null").groupBy("set_id")
-        .agg(F.min("doc_id").alias("first_id"), *same).write.parquet(f"{folder}/sets")
-    )
+    # One entry per set of shingles.  The shingles to list go straight into the lists.
+    linkable = entries.where("n > 0 and doc_id is not null")
+    same = [F.any_value(c).alias(c) for c in ("n", "typical", "bits")]
+    linkable.groupBy("set_id").agg(F.min("doc_id").alias("first_id"), *same).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
+    def listed(kind: str) -> DataFrame:
+        once = linkable.where(F.size(kind) > 0).groupBy("set_id").agg(F.any_value(kind).alias(kind))
+        return once.select(F.explode(kind).alias("shingle"), "set_id")
+
     # Inverted lists, without those that hold a single text.  Frequent shingles are on
     # longer lists, so they are kept without gathering their lists in one place.
     on_list = Window.partitionBy("shingle")
     rare = (
-        sets.select(F.explode("rare").alias("shingle"), "set_id")
+        listed("rare")
         .withColumn("shared", F.min("set_id").over(on_list) != F.max("set_id").over(on_list))
         .where("shared").drop("shared")
     )
-    common = sets.select(F.explode("common").alias("shingle"), "set_id")
-    rare.unionByName(common).write.parquet(f"{folder}/lists")
+    rare.unionByName(listed("common")).write.parquet(f"{folder}/lists")
     lists = spark.read.parquet(f"{folder}/lists")
 
     # From each list's most typical text to all others.
