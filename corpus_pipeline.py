@@ -20,8 +20,10 @@ from daybook.sources.tables import read_table, table_path
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that count as toxic; those without words stay."""
+    """Drop documents that count as toxic; those without words stay, as do all when no model could be learnt."""
     model = toxicity.fit(docs, read_table(spark, tables_dir, "labels"))
+    if not model.weights.any():
+        return docs
     blank = F.trim(F.coalesce("text", F.lit(""))) == ""
     return docs.where(blank | (toxicity.score("text", model) < TOXIC))
 

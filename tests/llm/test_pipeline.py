@@ -18,3 +18,10 @@ def test_stages_with_odd_and_without_documents(spark, small_tables, odd_docs, no
             assert stage(spark, docs, small_tables).columns == docs.columns
             assert stage(spark, docs, small_tables).count() <= docs.count()
         assert corpus_pipeline.STAGES[-1][1](spark, docs, small_tables).count() == docs.count()
+
+
+def test_all_documents_stay_without_toxicity_labels(spark, odd_docs, tmp_path):
+    for labels in ([], [(1, None)], [(3, 1), (4, 1)]):
+        tables = str(tmp_path / f"labels-{len(labels)}")
+        spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tables}/labels.parquet")
+        assert corpus_pipeline.remove_toxic(spark, odd_docs, tables).count() == odd_docs.count()
