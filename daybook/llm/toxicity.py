@@ -6,7 +6,8 @@ average of its distinct words, a word the average of its buckets, and a softmax
 that average gives the probability that the text is toxic.  Embeddings and
 softmax are trained together in numpy on a bounded sample.  A misspelt word
 that was never seen shares most n-grams, and so most of its vector, with the
-word it comes from.
+word it comes from.  Words end at white space; longer ones than usual, such as
+whole sentences in scripts without spaces, count as several.
 
 Whole texts are scored.  Null, empty and blank texts get the share of toxic
 texts in the training labels; so does everything when no label of one of the
@@ -33,13 +34,26 @@ BUCKETS = 1 << 20
 LEAST_STEPS = 300
 # Shorter texts count as having so many words, the rest of them neutral.
 LEAST_WORDS = 16
+# Longer words are cut into overlapping pieces, so that every n-gram is in one of them.
+LONGEST_WORD, OVERLAP = 24, 4
 # Words remembered per worker; twice as many, some 150 MB, before old ones go.
 CACHE_ENTRIES = 500_000
 
 
+def distinct_words(text: str | None) -> set[str]:
+    """The lower-cased words of a text, long ones in pieces."""
+    words = {*(text or "").lower().split()}
+    if words and max(map(len, words)) > LONGEST_WORD:
+        for word in [w for w in words if len(w) > LONGEST_WORD]:
+            words.remove(word)
+            starts = range(0, len(word) - OVERLAP, LONGEST_WORD - OVERLAP)
+            words.update(word[k : k + LONGEST_WORD] for k in starts)
+    return words
+
+
 def subwords(word: str) -> list[int]:
     """Buckets of a word's character n-grams (3 to 5, with its ends marked) and of itself."""
-    marked = f"<{word[:64]}>"
+    marked = f"<{word}>"
     grams = [marked]
     for n in (3, 4, 5):
         grams += [marked[i : i + n] for i in range(len(marked) - n + 1)]
@@ -65,7 +79,7 @@ def _bags(texts: list[str], least: int) -> tuple[np.ndarray, list[tuple[np.ndarr
     known: dict[str, np.ndarray] = {}
     bags = []
     for text in texts:
-        words = {*text.lower().split()}
+        words = distinct_words(text)
         for word in words:
             if word not in known:
                 known[word] = np.array(subwords(word))
@@ -163,7 +177,7 @@ def score(text: Column | str, model: ToxicityModel) -> Column:
         odds = _word_odds(model)
         scores = []
         for text in batches.to_pylist():
-            words = {*(text or "").lower().split()}
+            words = distinct_words(text)
             if words and model.weights.any():
                 value = model.bias + sum(map(odds.__getitem__, words)) / max(len(words), LEAST_WORDS)
                 scores.append(1 / (1 + math.exp(-max(-50.0, min(50.0, value)))))

@@ -29,6 +29,20 @@ def test_toxicity_learns_stems_and_their_misspellings(words):
     assert np.mean(right) > 0.9
 
 
+def test_toxicity_reads_texts_without_spaces_to_their_end(words):
+    # "Grumble" stands for an insult, far behind the start of made-up texts that are one word each.
+    clean = [words(60).replace(" ", "") for _ in range(400)]
+    insulting = [f"{t}grumblegrumble{words(5).replace(' ', '')}" for t in clean[::-1]]
+    answers = np.array([0] * 300 + [1] * 300)
+    model = toxicity.train(clean[:300] + insulting[:300], answers, 0.5)
+    odds = toxicity.word_odds(model.weights)
+    scores = [[sum(odds[w] for w in toxicity.distinct_words(t)) for t in texts[300:]] for texts in (clean, insulting)]
+    assert np.mean(scores[1]) > np.mean(scores[0]) + 1
+    pieces = toxicity.distinct_words("".join(map(chr, range(0x4E00, 0x4E00 + 101))))
+    assert all(any(chr(c) + chr(c + 4) == p[i] + p[i + 4] for p in pieces for i in range(len(p) - 4))
+               for c in range(0x4E00, 0x4E00 + 97))
+
+
 def test_toxicity_of_odd_texts_and_without_labels(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     model = toxicity.fit(no_docs, labels)
