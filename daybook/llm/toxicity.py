@@ -32,6 +32,8 @@ from daybook.llm.remembered import Remembered
 BUCKETS = 1 << 20
 # Small samples are gone through more often, to make so many steps.
 LEAST_STEPS = 300
+# Buckets found in fewer texts are not learnt.
+FEWEST_TEXTS = 5
 # Shorter texts count as having so many words, the rest of them neutral.
 LEAST_WORDS = 16
 # Longer words are cut into overlapping pieces, so that every n-gram is in one of them.
@@ -74,8 +76,17 @@ def word_odds(weights: np.ndarray) -> Remembered:
     return Remembered(lambda word: float(weights[subwords(word)].mean()), CACHE_ENTRIES)
 
 
-def _bags(texts: list[str], least: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-    """The buckets found in ``least`` texts or more; of each text, which of these and their shares."""
+def _telling(found: np.ndarray, in_toxic: np.ndarray, toxic: np.ndarray, common: float, evidence: float) -> np.ndarray:
+    """Buckets to learn, from the numbers of all and of toxic texts that hold each."""
+    share = toxic.mean()
+    away = np.abs(in_toxic - found * share) / np.sqrt(np.maximum(found, 1) * share * (1 - share))
+    return np.flatnonzero((found >= FEWEST_TEXTS) & ((found >= common * len(toxic)) | (away >= evidence)))
+
+
+def _bags(
+    texts: list[str], toxic: np.ndarray, common: float, evidence: float
+) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """The buckets to learn; of each text, which of these and their shares."""
     known: dict[str, np.ndarray] = {}
     bags = []
     for text in texts:
@@ -89,26 +100,30 @@ def _bags(texts: list[str], least: int) -> tuple[np.ndarray, list[tuple[np.ndarr
         shares = np.bincount(place, np.repeat(1 / sizes, sizes)) / max(len(words), LEAST_WORDS)
         bags.append((buckets, shares.astype(np.float32)))
     found = np.bincount(np.concatenate([b for b, _ in bags]), minlength=BUCKETS)
-    used = np.flatnonzero(found >= least)
+    holders = np.repeat(toxic, [len(b) for b, _ in bags])
+    in_toxic = np.bincount(np.concatenate([b for b, _ in bags]), holders, BUCKETS)
+    used = _telling(found, in_toxic, toxic, common, evidence)
     rank = np.full(BUCKETS, -1)
     rank[used] = np.arange(len(used))
     return used, [(rank[b][rank[b] >= 0], s[rank[b] >= 0]) for b, s in bags]
 
 
 def train(
-    texts: list[str], toxic: np.ndarray, share: float, least: float = 0.02,
+    texts: list[str], toxic: np.ndarray, share: float, common: float = 0.02, evidence: float = 3.0,
     dims: int = 8, epochs: int = 8, batch: int = 64, rate: float = 0.05, decay: float = 0.01, seed: int = 7,
 ) -> ToxicityModel:
     """Fit embeddings and softmax by Adam on ``texts``; ``share`` of all texts are toxic.
 
-    Buckets found in less than the share ``least`` of the texts stay at zero.
+    Learnt are the buckets found in the share ``common`` of the texts, and rarer ones
+    that toxic texts hold more or less often than chance explains, by ``evidence``
+    standard deviations.  The others tell nothing of the classes and stay at zero.
     """
     pairs = [(t, int(y)) for t, y in zip(texts, toxic) if t.split()]
     answers = np.array([y for _, y in pairs])
     none = ToxicityModel(np.zeros(BUCKETS, np.float32), 0.0, share)
     if len({*answers.tolist()}) < 2:
         return none
-    used, bags = _bags([t for t, _ in pairs], max(5, int(least * len(pairs))))
+    used, bags = _bags([t for t, _ in pairs], answers, common, evidence)
     filled = [k for k, (buckets, _) in enumerate(bags) if len(buckets)]
     bags, answers = [bags[k] for k in filled], answers[filled]
     if len({*answers.tolist()}) < 2:

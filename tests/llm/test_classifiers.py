@@ -43,6 +43,14 @@ def test_toxicity_reads_texts_without_spaces_to_their_end(words):
                for c in range(0x4E00, 0x4E00 + 97))
 
 
+def test_toxicity_learns_from_few_toxic_texts_among_many_clean_ones(words):
+    # "Grumble" stands for an insult in this made-up corpus.
+    texts = [f"{words(20)} grumble" if i < 39 else words(20) for i in range(2040)]
+    model = toxicity.train(texts, np.arange(2040) < 40, 40 / 2040)
+    odds = toxicity.word_odds(model.weights)
+    assert odds["grumble"] > max(odds[w] for w in words(500).split())
+
+
 def test_toxicity_of_odd_texts_and_without_labels(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     model = toxicity.fit(no_docs, labels)
