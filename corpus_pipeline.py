@@ -35,8 +35,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def remove_leaked_tests(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    index = decontamination.build_index(read_table(spark, tables_dir, "benchmark"))
-    return docs.where(F.size(decontamination.leaked_items("text", index)) == 0)
+    return decontamination.without_leaks(docs, read_table(spark, tables_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ score above their threshold, a share of what the item scores with itself.
 Block-max WAND skips items whose blocks can't reach it, and passages whose
 best possible score is too low are not searched at all.  An item found is
 kept if enough of its question and of its answer, its last quarter, occur
-around the passage.
+around the passage.  Large test sets are indexed and searched in blocks of items.
 
 Words are lower-cased and end at white space.  Whole texts are searched; null
 and empty ones match nothing, nor do items of fewer than two words.
@@ -16,9 +16,11 @@ and empty ones match nothing, nor do items of fewer than two words.
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from itertools import repeat
-from math import log
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +28,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from daybook.session import checkpoint_dir
+
 PASSAGE, STEP = 64, 32
 BLOCK = 16
+# Test items indexed at a time, which bounds the memory an index takes.
+BLOCK_ITEMS = 100_000
 K1, B = 1.2, 0.75
 
 
@@ -135,13 +141,19 @@ class ItemIndex:
         return [(self.ids[item], *values) for item, values in sorted(verified.items())]
 
 
-def build_index(items: DataFrame, most: int = 100_000) -> ItemIndex:
-    """Index of a test set with ``item_id`` and ``text``; more than ``most`` items are an error."""
-    rows = items.where("item_id is not null and text is not null").select("item_id", "text")
-    found = rows.distinct().limit(most + 1).collect()
-    if len(found) > most:
-        raise ValueError(f"more than {most} test items; search them in parts")
-    return ItemIndex(sorted((r["item_id"], r["text"]) for r in found))
+def build_index(items: DataFrame) -> ItemIndex:
+    """Index of one block of test items."""
+    return ItemIndex(sorted((r["item_id"], r["text"]) for r in items.collect()))
+
+
+def item_blocks(items: DataFrame, size: int = BLOCK_ITEMS) -> list[DataFrame]:
+    """The distinct items of a test set with ``item_id`` and ``text``, in blocks of about ``size``."""
+    rows = items.where("item_id is not null and text is not null").select("item_id", "text").distinct()
+    blocks = ceil(rows.count() / size)
+    if blocks <= 1:
+        return [rows]
+    number = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    return [rows.where(number == k) for k in range(blocks)]
 
 
 def leaked_items(text: Column | str, index: ItemIndex, overlap: float = 0.6) -> Column:
@@ -159,7 +171,35 @@ def leaked_items(text: Column | str, index: ItemIndex, overlap: float = 0.6) ->
     return leaks(text)
 
 
-def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
+def find_leaks(docs: DataFrame, items: DataFrame, size: int = BLOCK_ITEMS) -> DataFrame:
     """``doc_id`` of every text that holds a test item, with the item and its scores."""
-    leaks = leaked_items("text", build_index(items))
-    return docs.select("doc_id", F.explode(leaks).alias("leak")).select("doc_id", "leak.*")
+
+    def search(block: DataFrame) -> DataFrame:
+        leaks = leaked_items("text", build_index(block))
+        return docs.select("doc_id", F.explode(leaks).alias("leak")).select("doc_id", "leak.*")
+
+    return _search_blocks(search, item_blocks(items, size))
+
+
+def without_leaks(docs: DataFrame, items: DataFrame, size: int = BLOCK_ITEMS) -> DataFrame:
+    """The rows of ``docs`` whose text holds no test item."""
+    blocks = item_blocks(items, size)
+    if len(blocks) == 1:
+        return docs.where(F.size(leaked_items("text", build_index(blocks[0]))) == 0)
+    # Two hashes stand for a text, so that rows without a usable id are served too.
+    hashes = [F.xxhash64("text"), F.xxhash64(F.lit(1), "text")]
+
+    def search(block: DataFrame) -> DataFrame:
+        leaks = F.size(leaked_items("text", build_index(block))) > 0
+        return docs.where(leaks).select(hashes[0].alias("_hash"), hashes[1].alias("_hash2"))
+
+    found = _search_blocks(search, blocks).distinct()
+    return docs.join(found, (hashes[0] == found["_hash"]) & (hashes[1] == found["_hash2"]), "left_anti")
+
+
+def _search_blocks(search: Callable[[DataFrame], DataFrame], blocks: list[DataFrame]) -> DataFrame:
+    """What ``search`` finds for all blocks; of several, each is done before the next is indexed."""
+    if len(blocks) == 1:
+        return search(blocks[0])
+    checkpoint_dir(blocks[0].sparkSession)
+    return reduce(DataFrame.unionByName, [search(block).checkpoint() for block in blocks])
