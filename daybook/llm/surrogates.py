@@ -18,17 +18,33 @@ from pyspark.sql import functions as F
 
 from daybook.session import checkpoint_dir
 
-FEMALE = "Mrs|Ms|Miss|Frau|Señora|Madame|Госпожа"
-MALE = "Mr|Herr|Señor|Monsieur|Господин"
+FEMALE = "Mrs|Ms|Miss|Mme|Mlle|Madame|Mademoiselle|Frau|Señora|Señorita|Sra|Srta|Doña|Госпожа|госпожа|г-жа"
+MALE = "Mr|Sir|Monsieur|Herr|Señor|Sr|Господин|господин|г-н"
+EITHER = "Mx|Dr|Prof|Professor|Doctor|Доктор|Профессор"
+# One or more forms of address, as in "Prof. Dr.".
+TITLES = rf"(?:(?:{FEMALE}|{MALE}|{EITHER})\.? )+"
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
-CARD = r"(?<![\d-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)"
+CARD = (
+    r"(?=\d)(?<![\d-])(?:\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}"
+    r"|3\d{3}[ -]\d{6}[ -]\d{4,5})(?!\d)"
+)
 PHONE = (
-    r"(?<![\w+])\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,3}(?!\d)"
-    r"|(?<![\w(])\(\d{3}\)[ -]?\d{3}-\d{4}(?!\d)"
+    r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)"
+    r"|(?<![\w(])\(\d{3}\)[ -]?\d{3}[ .-]\d{4}(?!\d)"
+    r"|(?=\d)(?<![\w+(]|\d[ .-])(?:"
+    r"(?:1[ .-])?[2-9]\d\d(?:-\d{3}-|\.\d{3}\.| [2-9]\d\d )\d{4}"
+    r"|0[1-9]\d{1,3}[ /-]\d{6,8}|0[1-9]\d{1,3} \d{3,4} \d{3,4}|0[1-9](?:[ .]\d\d){4}"
+    r")(?![.-]?\d|\w)"
+)
+# Names go on over inner capitals, hyphens and apostrophes, but not over the "'s" of a possessive.
+NAME = (
+    r"\p{Lu}(?=[\p{L}\p{M}]|['’]\p{Lu})[\p{L}\p{M}]*+"
+    r"(?:(?:['’](?=\p{Lu}|\p{Ll}{3})|-(?=\p{Lu}))[\p{L}\p{M}]++)*+"
 )
-PERSON = rf"(?<!\p{{L}})(?:{FEMALE}|{MALE})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
+BEFORE = r"(?:\p{Lu}\. ?|(?:von|van|der|den|zu|de|del|la|di|da) )*+"  # initials and particles
+PERSON = rf"(?=[MSFHDPГгДП])(?<!\p{{L}}){TITLES}{BEFORE}{NAME}(?: {BEFORE}{NAME})?"
 KINDS = {"email": EMAIL, "ip": ADDRESS, "card": CARD, "phone": PHONE, "person": PERSON}
 ANY = "|".join(f"(?:{p})" for p in KINDS.values())
 
@@ -75,18 +91,20 @@ def surrogate(value: Column, kind: Column, key: str, attempt: Column) -> Column:
     host, top = F.regexp_extract(domain, r"^(.*)(\.[^.]+)$", 1), F.regexp_extract(domain, r"(\.[^.]+)$", 1)
     email = F.concat(_redrawn(local, own), F.lit("@"), _redrawn(host, digest(domain)), top)
     address = F.concat_ws(".", _number(own, 0) % 100 + 11, *(_number(own, 9 * k) % 254 + 1 for k in (1, 2, 3)))
-    country = F.regexp_extract(value, r"^(\+\d{1,3})", 1)
-    phone = F.concat(country, _redrawn(F.regexp_replace(value, r"^\+\d{1,3}", ""), own))
+    country = F.regexp_extract(value, r"^(\+\d{1,3}|0)", 1)
+    phone = F.concat(country, _redrawn(F.regexp_replace(value, r"^(?:\+\d{1,3}|0)", ""), own))
     card = F.concat(F.substring(value, 1, 1), _redrawn(F.expr("substring(value, 2)"), own))
 
-    names = F.split(value, " ")
+    titles = F.regexp_extract(value, f"^({TITLES})", 1)
+    names = F.split(F.regexp_replace(value, f"^{TITLES}", ""), r" |(?<=\.)(?=\p{Lu})")
+    family = F.element_at(names, -1)
     cyrillic = value.rlike(r"\p{IsCyrillic}")
     female = value.rlike(f"^(?:{FEMALE})\\b")
     ending = F.when(cyrillic, F.when(female, "на").otherwise("н")).otherwise(F.when(female, "na").otherwise("n"))
     person = F.when(
-        F.size(names) == 3,
-        F.concat_ws(" ", names[0], _name(own, cyrillic, ending), _name(digest(names[2]), cyrillic)),
-    ).otherwise(F.concat_ws(" ", names[0], _name(digest(names[1], attempt), cyrillic)))
+        F.size(names) > 1,
+        F.concat(titles, _name(own, cyrillic, ending), F.lit(" "), _name(digest(family), cyrillic)),
+    ).otherwise(F.concat(titles, _name(digest(family, attempt), cyrillic)))
     return (
         F.when(kind == "email", email).when(kind == "ip", address).when(kind == "card", card)
         .when(kind == "phone", phone).otherwise(person)
