@@ -30,10 +30,16 @@ _CODE_BITS = 21
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """``grams``: all n-grams of the profiles, sorted; ``ranks``: their rank in each language."""
+    """``grams``: all n-grams of the profiles, sorted.
+
+    The ``k``-th is in the profiles of ``holders[starts[k]:starts[k + 1]]``, numbers
+    of ``languages``, and has the ``ranks`` at the same places there.
+    """
 
     languages: list[str]
     grams: np.ndarray
+    starts: np.ndarray
+    holders: np.ndarray
     ranks: np.ndarray
 
 
@@ -62,42 +68,49 @@ def most_frequent(grams: np.ndarray, counts: np.ndarray, length: int = PROFILE_L
     return grams[np.lexsort((grams, -counts))[:length]]
 
 
-def train(texts: list[str], languages: list[str]) -> LanguageProfiles:
-    """Profiles from labelled texts."""
-    names = sorted({*languages})
-    profiles = []
-    for name in names:
-        found = [gram_counts(t) for t, lang in zip(texts, languages) if lang == name]
-        grams, place = np.unique(np.concatenate([g for g, _ in found]), return_inverse=True)
-        profiles.append(most_frequent(grams, np.bincount(place, np.concatenate([c for _, c in found]))))
-    grams = np.unique(np.concatenate(profiles)) if profiles else np.zeros(0, np.uint64)
-    ranks = np.full((len(grams) + 1, len(names)), -1, np.int64)  # the last row: in no profile
-    for k, profile in enumerate(profiles):
-        ranks[np.searchsorted(grams, profile), k] = np.arange(len(profile))
-    return LanguageProfiles(names, grams, ranks)
+def profile(texts: list[str]) -> np.ndarray:
+    """The most frequent n-grams of a language's texts."""
+    found = [gram_counts(t) for t in texts]
+    grams, place = np.unique(np.concatenate([g for g, _ in found]), return_inverse=True)
+    return most_frequent(grams, np.bincount(place, np.concatenate([c for _, c in found])))
+
+
+def combine(profiles: dict[str, np.ndarray]) -> LanguageProfiles:
+    """All languages' profiles in one index by n-gram."""
+    names = sorted(profiles)
+    sizes = [len(profiles[n]) for n in names]
+    every = np.concatenate([np.zeros(0, np.uint64), *(profiles[n] for n in names)])
+    order = np.argsort(every, kind="stable")
+    grams, starts = np.unique(every[order], return_index=True)
+    ranks = np.concatenate([np.zeros(0, np.int64), *map(np.arange, sizes)])
+    return LanguageProfiles(
+        names, grams, np.append(starts, len(every)), np.repeat(np.arange(len(names)), sizes)[order], ranks[order]
+    )
 
 
-def fit(docs: DataFrame, rows: int = 400, max_chars: int = 20_000, languages: int = 200) -> LanguageProfiles:
-    """Profiles from up to ``rows`` texts of each ``lang``, of up to ``max_chars`` characters.
+def fit(docs: DataFrame, rows: int = 400, max_chars: int = 20_000) -> LanguageProfiles:
+    """Profiles from up to ``rows`` texts of every ``lang``, of up to ``max_chars`` characters.
 
     ``docs`` has ``doc_id``, ``text`` and ``lang``.  Texts are drawn by a hash of
-    ``doc_id``; the ``languages`` most frequent languages are learnt.
+    ``doc_id`` and text.  Only the finished profiles are collected.
     """
     usable = docs.where(
         F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & F.length("text").between(1, max_chars)
+    ).select("lang", "text", F.xxhash64("doc_id", "text").alias("draw"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    last = (
+        usable.select("lang", "draw").distinct().withColumn("place", place).where(F.col("place") <= rows)
+        .groupBy("lang").agg(F.max("draw").alias("last"))
     )
-    common = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages)
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        usable.select("doc_id", "lang").join(F.broadcast(common.select("lang")), "lang")
-        .withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows)
-        .select("doc_id", "lang").distinct()
-    )
-    sample = (
-        usable.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"])
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(rows * languages).toArrow()
-    )
-    return train(sample["text"].to_pylist(), sample["lang"].to_pylist())
+    sample = usable.join(F.broadcast(last), "lang").where("draw <= last").select("lang", "text").distinct()
+
+    def learn(group: pa.Table) -> pa.Table:
+        grams = profile(group["text"].to_pylist()).astype(np.int64)
+        return pa.table({"lang": group["lang"][:1], "grams": pa.array([grams], pa.list_(pa.int64()))})
+
+    learnt = sample.groupBy("lang").applyInArrow(learn, "lang string, grams array<long>").toArrow()
+    profiles = zip(learnt["lang"].to_pylist(), learnt["grams"].to_pylist())
+    return combine({lang: np.array(grams, np.uint64) for lang, grams in profiles})
 
 
 def identify(text: str | None, profiles: LanguageProfiles) -> tuple[str, float]:
@@ -108,11 +121,13 @@ def identify(text: str | None, profiles: LanguageProfiles) -> tuple[str, float]:
     if (grams == 32 << _CODE_BITS | 32).all() or not len(grams):
         return UNKNOWN, 0.0
     own = most_frequent(grams, counts)
-    place = np.searchsorted(profiles.grams, own)
-    place[(place == len(profiles.grams)) | (profiles.grams[place % len(profiles.grams)] != own)] = -1
-    ranks = profiles.ranks[place]
-    away = np.abs(ranks - np.arange(len(own))[:, None])
-    away = np.where(ranks < 0, PROFILE_LENGTH, away).sum(axis=0)
+    place = np.minimum(np.searchsorted(profiles.grams, own), len(profiles.grams) - 1)
+    known = np.flatnonzero(profiles.grams[place] == own)
+    starts = profiles.starts[place[known]]
+    sizes = profiles.starts[place[known] + 1] - starts
+    entries = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+    near = PROFILE_LENGTH - np.abs(profiles.ranks[entries] - np.repeat(known, sizes))
+    away = PROFILE_LENGTH * len(own) - np.bincount(profiles.holders[entries], near, len(profiles.languages))
     best = int(away.argmin())
     if len(away) == 1:
         return profiles.languages[0], 1 - float(away[0]) / (PROFILE_LENGTH * len(own))

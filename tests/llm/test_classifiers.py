@@ -72,6 +72,15 @@ def test_languages_of_held_out_texts(spark, odd_docs, no_docs):
     assert language_profiles.identify("some text", nothing) == ("und", 0.0)
 
 
+def test_every_language_gets_a_profile(spark):
+    # Made-up languages, each with ten letters of its own.
+    letters = {f"l{k:03}": [chr(0x4E00 + 10 * k + i) for i in range(10)] for k in range(230)}
+    rows = [(k, " ".join(found), lang) for k, (lang, found) in enumerate(letters.items())]
+    profiles = language_profiles.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert profiles.languages == sorted(letters)
+    assert all(language_profiles.identify(text, profiles)[0] == lang for _, text, lang in rows)
+
+
 def plain_counts(text):
     words = (text or "").encode().split()
     windows = Counter(zip(words, words[1:], words[2:]))
