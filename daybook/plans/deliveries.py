@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import uuid
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators import cohorts, deliveries
@@ -66,6 +69,35 @@ def monthly_intake_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliveries.monthly_intake(v)
 
 
+LINE_KEY = ["file_name", "line_no", "received_at"]
+
+
+def _with_lines_of(lines: DataFrame, listed: DataFrame, how: str, key: list[str] = LINE_KEY) -> DataFrame:
+    """Semi or anti join on a line's coordinates, of which any may be null."""
+    listed = listed.select(*(F.col(k).alias(f"_{k}") for k in key))
+    return lines.join(listed, reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key]), how)
+
+
+def _validate_deliveries(lines: DataFrame, headers: DataFrame, layout: list[str]) -> DataFrame:
+    """Judge data lines by the latest header of their file that had arrived with them.
+
+    A file can be delivered again under its name, with its columns in another order.
+    """
+    headers = headers.select("file_name", "received_at", "line").dropDuplicates(["file_name", "received_at"])
+    arrivals = headers.groupBy("file_name").agg(F.array_sort(F.collect_set("received_at")).alias("_arrivals"))
+    earlier = F.filter("_arrivals", lambda t: t <= F.col("received_at"))
+    arrival = F.coalesce(F.try_element_at(earlier, F.lit(-1)), F.try_element_at("_arrivals", F.lit(1)))
+
+    def keyed(rows: DataFrame, at: Column) -> DataFrame:
+        name = F.concat(F.coalesce(F.unix_micros(at).cast("string"), F.lit("")), F.lit("/"), "file_name")
+        return rows.select(name.alias("file_name"), "line_no", "line", "received_at")
+
+    data = keyed(lines.where("line_no > 1").join(arrivals, "file_name", "left"), arrival)
+    heads = keyed(headers.withColumn("line_no", F.lit(1)), F.col("received_at"))
+    judged = delivery.validate_lines(data.unionByName(heads), layout)
+    return judged.withColumn("file_name", F.regexp_replace("file_name", "^[^/]*/", ""))
+
+
 def ingest(
     spark: SparkSession,
     lines: DataFrame,
@@ -76,32 +108,46 @@ def ingest(
 
     ``out_dir/records`` gets one typed record per valid line (survey columns
     plus file_name, line_no, received_at) and ``out_dir/quarantine`` the
-    invalid lines with their reason and raw text.  Files taken in before are
-    passed over, so deliveries add up and a rerun changes nothing; one that
-    was interrupted is completed.  The report is computed from the tables.
+    invalid lines with their reason and raw text.  Lines taken in before are
+    passed over, so deliveries add up and a rerun changes nothing; later lines
+    of a file and files delivered again are taken in.  Each batch's lines are
+    listed in ``out_dir/lines`` first, and a batch that was interrupted is
+    completed from its list.  The report is computed from the tables.
     """
     checkpoint_dir(spark)
-    taken = os.path.join(out_dir, "files")
+    taken, records, quarantine = (os.path.join(out_dir, name) for name in ("lines", "records", "quarantine"))
+
+    def complete(batch: str) -> None:
+        listed = spark.read.parquet(taken)
+        headers = listed.where("line_no = 1").select("file_name", "received_at", F.col("header").alias("line"))
+        chosen = _with_lines_of(lines, listed.where(F.col("batch") == batch), "left_semi")
+        validated = _validate_deliveries(chosen, headers, layout).checkpoint()
+        commit_batch(delivery.typed_records(validated, layout), records, batch)
+        commit_batch(delivery.quarantined_lines(validated), quarantine, batch)
+
     new = lines
     if path_exists(spark, taken):
-        new = lines.join(spark.read.parquet(taken).select("file_name"), "file_name", "left_anti")
-    files = new.groupBy("file_name").agg(F.min("received_at").alias("received_at")).checkpoint()
-    # The same files always make the same batch.
-    batch = files.agg(F.sum(F.xxhash64("file_name").cast("decimal(38,0)"))).first()[0]
-    if batch is not None:
-        validated = delivery.validate_lines(new, layout).checkpoint()
-        commit_batch(delivery.typed_records(validated, layout), os.path.join(out_dir, "records"), str(batch))
-        commit_batch(delivery.quarantined_lines(validated), os.path.join(out_dir, "quarantine"), str(batch))
-        commit_batch(files, taken, str(batch))
-    elif not path_exists(spark, taken):
+        for row in spark.read.parquet(taken).select("batch").distinct().collect():
+            if not path_exists(spark, os.path.join(quarantine, f"batch={row['batch']}")):
+                complete(row["batch"])
+        new = _with_lines_of(new, spark.read.parquet(taken), "left_anti")
+    files = os.path.join(out_dir, "files")
+    if path_exists(spark, files):  # folders begun when whole files were listed
+        new = _with_lines_of(new, spark.read.parquet(files), "left_anti", ["file_name", "received_at"])
+    new = new.select(*LINE_KEY, F.when(F.col("line_no") == 1, F.col("line")).alias("header")).checkpoint()
+    if not new.isEmpty():
+        batch = f"lines-{uuid.uuid4().hex}"
+        commit_batch(new, taken, batch)
+        complete(batch)
+    elif not path_exists(spark, records):
         return deliveries.ingest_report(lines, delivery.line_verdicts(lines, layout))
-    verdicts = spark.read.parquet(os.path.join(out_dir, "records")).select(
+    verdicts = spark.read.parquet(records).select(
         "file_name", F.lit(True).alias("is_valid"), "tucaseid"
     )
-    quarantine = spark.read.parquet(os.path.join(out_dir, "quarantine")).select(
+    rejected = spark.read.parquet(quarantine).select(
         "file_name", F.lit(False).alias("is_valid"), F.lit(None).cast("bigint").alias("tucaseid")
     )
-    return deliveries.ingest_report(lines, verdicts.unionByName(quarantine))
+    return deliveries.ingest_report(lines, verdicts.unionByName(rejected))
 
 
 def ingest_deliveries_job(

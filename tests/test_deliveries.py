@@ -265,6 +265,40 @@ def test_second_delivery_adds_to_the_first(spark, layout):
     assert sum(r.lines for r in reasons) == sum(r.quarantined_lines for r in report)
 
 
+def test_intake_takes_later_lines_and_completes_interrupted_batches(spark, monkeypatch):
+    layout = ["tucaseid", "tufnwgtp", "teage"]
+    first, second = datetime(2025, 3, 1), datetime(2025, 4, 1)
+    # Made-up deliveries: a file, its later lines, and the file again with its columns in another order.
+    begun = [("a.csv", 1, "tucaseid,tufnwgtp,teage", first), ("a.csv", 2, "1,1.5,30", first)]
+    later = [("a.csv", 3, "2,1.5,40", first)]
+    again = [("a.csv", 1, "teage,tucaseid,tufnwgtp", second), ("a.csv", 2, "31,1,1.5", second)]
+    other = [("b.csv", 1, "tucaseid,tufnwgtp,teage", second), ("b.csv", 2, "3,1.5,50", second)]
+
+    def lines(rows):
+        return spark.createDataFrame(rows, "file_name string, line_no int, line string, received_at timestamp")
+
+    def ages():
+        return sorted((r.tucaseid, r.teage) for r in spark.read.parquet(f"{out}/records").collect())
+
+    out = scratch_dir(spark, "later-lines-test")
+    commit = jobs.commit_batch
+
+    def stops_before_quarantine(rows, folder, batch):
+        if folder.endswith("quarantine"):
+            raise OSError("stopped")
+        return commit(rows, folder, batch)
+
+    monkeypatch.setattr(jobs, "commit_batch", stops_before_quarantine)
+    with pytest.raises(OSError, match="stopped"):
+        jobs.ingest(spark, lines(begun), layout, out)
+    monkeypatch.setattr(jobs, "commit_batch", commit)
+    jobs.ingest(spark, lines(begun + other), layout, out)
+    assert ages() == [(1, 30), (3, 50)]
+    for _ in range(2):
+        jobs.ingest(spark, lines(begun + other + later + again), layout, out)
+        assert ages() == [(1, 30), (1, 31), (2, 40), (3, 50)]
+
+
 def test_short_ids_have_no_interview_month(spark):
     rows = [(123, True, "a.csv", datetime(2025, 3, 1)), (2024121234567890, True, "a.csv", datetime(2025, 3, 1))]
     frame = spark.createDataFrame(rows, "tucaseid long, is_valid boolean, file_name string, received_at timestamp")
