@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm import (
-    bpe, decontamination, jaccard_join, language_profiles, quality_rules, secrets, shards, surrogates,
-    token_ledger, toxicity,
+    bpe, decontamination, exact_copies, jaccard_join, language_profiles, quality_rules, secrets, shards,
+    surrogates, token_ledger, toxicity,
 )
 from daybook.llm.folds import held_out
 from daybook.llm.tokenizer_files import tokenizer_path
@@ -112,3 +112,8 @@ def secret_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(secrets.span_list(F.col("pattern_spans")), 256).alias("base_sha256"),
         secrets.span_list(F.array_sort(F.concat("pattern_spans", "random_spans"))).alias("spans"),
     )
+
+
+def equal_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the one that stays of its group of equal texts, the largest ``doc_id``."""
+    return exact_copies.copy_groups(read_table(spark, tables_dir, "documents"), keep_largest=True)
