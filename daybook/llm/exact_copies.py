@@ -1,10 +1,11 @@
 """Group documents with equal texts by sorting them by content.
 
 Texts are equal when they are the same after lower-casing A to Z.  The corpus
-is range-partitioned by text, at splitters that Spark samples, and every
+is range-partitioned by content, at splitters that Spark samples, and every
 partition is sorted, on disk where memory doesn't hold it.  Equal texts then
 stand next to each other; neighbours are compared in full, and one row of each
-group stays.
+group stays.  Splitters hold how a text begins, and a hash to part texts that
+begin alike, so the sample stays small however long the texts are.
 
 A text whose copies would fill a task is dealt to several, by ``doc_id``.
 Each part is sorted and compared like any other text, and the few rows that
@@ -29,6 +30,8 @@ LARGE_SHARE = 1e-4
 LEAST_BYTES = 1 << 20
 # What a row takes besides its text.
 ROW_BYTES = 32
+# Letters of a text's beginning by which it is sorted first.
+BEGINNING = 32
 
 
 def copy_groups(docs: DataFrame, keep_largest: bool = False, least_bytes: int = LEAST_BYTES) -> DataFrame:
@@ -39,9 +42,12 @@ def copy_groups(docs: DataFrame, keep_largest: bool = False, least_bytes: int =
     """
     checkpoint_dir(docs.sparkSession)
     content = ascii_lower(F.coalesce("text", F.lit("")))
-    rows = docs.select("doc_id", content.alias("content"), F.xxhash64(content).alias("hash"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES
+    rows = docs.select(
+        "doc_id", content.alias("content"), F.xxhash64(content).alias("hash"), size.cast("long").alias("bytes")
+    )
 
-    sizes = rows.select("hash", (F.octet_length("content") + ROW_BYTES).cast("long").alias("bytes"))
+    sizes = rows.select("hash", "bytes")
     total = sizes.agg(F.sum("bytes")).first()[0] or 0
     most = max(int(total * LARGE_SHARE), least_bytes)
     large = (
@@ -51,11 +57,12 @@ def copy_groups(docs: DataFrame, keep_largest: bool = False, least_bytes: int =
 
     part = F.coalesce(F.pmod(F.xxhash64("doc_id"), "parts") + 1, F.lit(0))
     ordered = (
-        rows.join(F.broadcast(large), "hash", "left").select("doc_id", "content", part.alias("part"))
-        .repartitionByRange("content", "part")
+        rows.drop("bytes").join(F.broadcast(large), "hash", "left")
+        .select("doc_id", F.left("content", F.lit(BEGINNING)).alias("begins"), "hash", "content", part.alias("part"))
+        .repartitionByRange("begins", "hash", "part")
     )
     by_id = F.desc_nulls_last("doc_id") if keep_largest else F.asc_nulls_last("doc_id")
-    equal = Window.partitionBy("content", "part").orderBy(by_id)
+    equal = Window.partitionBy("begins", "hash", "part", "content").orderBy(by_id)
     whole = equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     compared = ordered.select(
         "doc_id", "part",
