@@ -19,7 +19,6 @@ import heapq
 import json
 import re
 from array import array
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 
-from daybook.llm.remembered import Remembered
+from daybook.llm.remembered import Remembered, memory_of
 
 # Pieces remembered per worker process; twice as many, some 200 MB, before old ones go.
 CACHE_ENTRIES = 500_000
@@ -148,10 +147,12 @@ class BytePairTokenizer:
         return b"".join(map(self.strings.__getitem__, ids)).decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=4)
 def load_tokenizer(path: str) -> BytePairTokenizer:
-    """The tokenizer of a file, kept for the life of the worker process."""
-    return BytePairTokenizer(path)
+    """The tokenizer of a file, kept with its pieces while the worker encodes and decodes."""
+    memory = memory_of("tokens")
+    if path not in memory:
+        memory[path] = BytePairTokenizer(path)
+    return memory[path]
 
 
 def encode(text: Column | str, path: str) -> Column:

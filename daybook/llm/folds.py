@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -11,6 +11,33 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
 
 
+def piece(text: Column, max_chars: int) -> Column:
+    """Up to ``max_chars`` characters in a row of a text, from a place drawn by its hash."""
+    spare = F.length(text) - max_chars
+    return F.when(spare <= 0, text).otherwise(
+        F.substring(text, F.pmod(F.xxhash64(text), spare + 1).cast("int") + 1, F.lit(max_chars))
+    )
+
+
+def sample_texts(docs: DataFrame, group: str, rows: int, max_chars: int) -> DataFrame:
+    """``group, text``: up to ``rows`` distinct texts of each value of a column, drawn by their hash.
+
+    Of longer texts a piece of ``max_chars`` characters is taken.  Hashes are first held to
+    a limit that about twice ``rows`` texts pass, so that no task ranks more than these.
+    """
+    drawn = docs.where(F.col(group).isNotNull() & (F.length("text") > 0)).select(
+        group, "text", F.xxhash64("text").alias("draw")
+    )
+    share = 2.0 * rows / F.approx_count_distinct("draw")
+    limits = drawn.groupBy(group).agg(((F.least(share, F.lit(1.0)) - 0.5) * 2.0**64).alias("limit"))
+    low = (
+        drawn.join(F.broadcast(limits), group).where(F.col("draw") <= F.col("limit"))
+        .select(group, piece(F.col("text"), max_chars).alias("text"), "draw").dropDuplicates([group, "draw"])
+    )
+    place = F.row_number().over(Window.partitionBy(group).orderBy("draw"))
+    return low.withColumn("place", place).where(F.col("place") <= rows).select(group, "text")
+
+
 def sample_per_class(
     docs: DataFrame, labels: DataFrame, label: str, classes: list, rows: int, max_chars: int
 ) -> DataFrame:
@@ -18,7 +45,7 @@ def sample_per_class(
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``label``.
     The result holds at most ``rows * len(classes)`` texts of up to ``max_chars``
-    characters each, so it may be collected.
+    characters each, so it may be collected; of longer texts a piece is taken.
     """
     order = F.xxhash64("doc_id"), F.col("doc_id")
     chosen = None
@@ -28,7 +55,7 @@ def sample_per_class(
             .select("doc_id", label).distinct().orderBy(*order).limit(rows)
         )
         chosen = of_class if chosen is None else chosen.unionByName(of_class)
-    texts = docs.select("doc_id", "text").where(F.length("text").between(1, max_chars))
+    texts = docs.where(F.length("text") > 0).select("doc_id", piece(F.col("text"), max_chars).alias("text"))
     return (
         texts.join(F.broadcast(chosen), "doc_id")
         .orderBy(*order, "text").limit(rows * len(classes))

@@ -43,12 +43,13 @@ from pyspark.sql.functions import arrow_udf
 from xxhash import xxh3_64_intdigest
 
 from daybook.llm.components import connected_components
+from daybook.llm.remembered import memory_of
 from daybook.session import checkpoint_dir, scratch_dir
 
 WORDS = 5
-# Table of shingle counts: 4 million counters of two bytes, summed in chunks.
+# Table of shingle counts: 4 million counters of four bytes, summed in chunks.
 COUNTER_BITS, CHUNK = 22, 8192
-MOST_COUNTED = np.iinfo(np.uint16).max
+MOST_COUNTED = np.iinfo(np.uint32).max
 BITMAP = 1024
 # So many ids of texts to reread are broadcast (16 MB); more are joined by shuffling.
 MOST_BROADCAST = 1_000_000
@@ -84,12 +85,13 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
     """How many shingles of the corpus fall on each of a fixed number of counters."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << COUNTER_BITS, np.int32)
+        memory_of("shingles")
+        counts = np.zeros(1 << COUNTER_BITS, np.int64)
         for batch in batches:
             hashes = [shingles(t) for t in batch.column(0).to_pylist()]
             if hashes:
-                counts += np.bincount(counter(np.concatenate(hashes)), minlength=len(counts)).astype(np.int32)
-        rows = np.minimum(counts, MOST_COUNTED).astype(np.uint16).reshape(-1, CHUNK)
+                counts += np.bincount(counter(np.concatenate(hashes)), minlength=len(counts))
+        rows = np.minimum(counts, MOST_COUNTED).astype(np.uint32).reshape(-1, CHUNK)
         yield pa.RecordBatch.from_arrays(
             [pa.array(range(len(rows)), pa.int32()),
              pa.array([pa.compress(r.tobytes(), codec="zstd", asbytes=True) for r in rows], pa.binary())],
@@ -100,18 +102,18 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
         summed = np.zeros(CHUNK, np.int64)
         for batch in batches:
             for part in batch.column("counts").to_pylist():
-                summed += np.frombuffer(pa.decompress(part, 2 * CHUNK, codec="zstd", asbytes=True), np.uint16)
+                summed += np.frombuffer(pa.decompress(part, 4 * CHUNK, codec="zstd", asbytes=True), np.uint32)
             chunk = batch.column("chunk")[:1]
-        counts = np.minimum(summed, MOST_COUNTED).astype(np.uint16)
+        counts = np.minimum(summed, MOST_COUNTED).astype(np.uint32)
         yield pa.RecordBatch.from_arrays([chunk, pa.array([counts.tobytes()])], names=["chunk", "counts"])
 
     summed = (
         docs.select("text").mapInArrow(count, "chunk int, counts binary")
         .groupBy("chunk").applyInArrow(total, "chunk int, counts binary").collect()
     )
-    counts = np.zeros(1 << COUNTER_BITS, np.uint16).reshape(-1, CHUNK)
+    counts = np.zeros(1 << COUNTER_BITS, np.uint32).reshape(-1, CHUNK)
     for row in summed:
-        counts[row["chunk"]] = np.frombuffer(bytes(row["counts"]), np.uint16)
+        counts[row["chunk"]] = np.frombuffer(bytes(row["counts"]), np.uint32)
     return counts.reshape(-1)
 
 

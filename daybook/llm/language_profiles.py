@@ -19,10 +19,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.functions import arrow_udf
 
+from daybook.llm.folds import sample_texts
+
 UNKNOWN = "und"
 PROFILE_LENGTH = 400
 _CODE_BITS = 21
@@ -89,20 +90,11 @@ def combine(profiles: dict[str, np.ndarray]) -> LanguageProfiles:
 
 
 def fit(docs: DataFrame, rows: int = 400, max_chars: int = 20_000) -> LanguageProfiles:
-    """Profiles from up to ``rows`` texts of every ``lang``, of up to ``max_chars`` characters.
+    """Profiles from up to ``rows`` texts of every ``lang``, of longer ones from ``max_chars`` characters.
 
-    ``docs`` has ``doc_id``, ``text`` and ``lang``.  Texts are drawn by a hash of
-    ``doc_id`` and text.  Only the finished profiles are collected.
+    ``docs`` has ``text`` and ``lang``.  Only the finished profiles are collected.
     """
-    usable = docs.where(
-        F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & F.length("text").between(1, max_chars)
-    ).select("lang", "text", F.xxhash64("doc_id", "text").alias("draw"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    last = (
-        usable.select("lang", "draw").distinct().withColumn("place", place).where(F.col("place") <= rows)
-        .groupBy("lang").agg(F.max("draw").alias("last"))
-    )
-    sample = usable.join(F.broadcast(last), "lang").where("draw <= last").select("lang", "text").distinct()
+    sample = sample_texts(docs, "lang", rows, max_chars)
 
     def learn(group: pa.Table) -> pa.Table:
         grams = profile(group["text"].to_pylist()).astype(np.int64)

@@ -19,6 +19,8 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.llm.folds import sample_texts
+
 # Kinds in order, with what is matched and, below, what a match must also satisfy.
 ASSIGNED = (
     r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -66,24 +68,25 @@ def pattern_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*found))
 
 
-def _pair_number(value: Column, at: Column) -> Column:
-    """Number of the character pair at a place (from 1); characters outside the alphabet are 0."""
-    first, second = (F.instr(F.lit(ALPHABET), F.substring(value, at + k, F.lit(1))) for k in (0, 1))
-    return first * (len(ALPHABET) + 1) + second
+def _character_pairs(value: Column) -> Column:
+    """Numbers of a string's character pairs, in order; characters outside the alphabet count as one."""
+    places = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(ALPHABET), c))
+    following = F.slice(places, 2, F.greatest(F.size(places) - 1, F.lit(0)))
+    return F.zip_with(
+        F.slice(places, 1, F.size(following)), following, lambda first, second: first * (len(ALPHABET) + 1) + second
+    )
 
 
 def labelled_samples(docs: DataFrame, rows: int = 2000, max_chars: int = 20_000) -> DataFrame:
     """``value, is_random``: strings found by patterns, and long runs of texts without any.
 
-    Each kind comes from up to ``rows`` texts of up to ``max_chars`` characters,
-    drawn by a hash of the text.
+    Each kind comes from up to ``rows`` texts, drawn by a hash; of longer texts
+    ``max_chars`` characters are taken.
     """
     text = F.col("text")
     any_pattern = "|".join(f"(?:{p})" for p in PATTERNS.values())
-    usable = docs.select("text").where(F.length("text").between(1, max_chars))
-    order = F.xxhash64("text"), text
-    with_secrets = usable.where(text.rlike(any_pattern)).orderBy(*order).limit(rows)
-    without = usable.where(~text.rlike(any_pattern)).orderBy(*order).limit(rows)
+    drawn = sample_texts(docs.select("text", text.rlike(any_pattern).alias("holds")), "holds", rows, max_chars)
+    with_secrets, without = drawn.where("holds"), drawn.where("not holds")
     spans = F.filter(pattern_spans(text), lambda s: s["end"] > s["start"])
     random = with_secrets.select("text", F.explode(spans).alias("s")).select(
         F.regexp_extract(
@@ -104,11 +107,9 @@ def train(samples: DataFrame) -> Column:
     ``samples``: ``value``, ``is_random``.  The result has a fixed size; pairs never
     seen in either kind of sample are neutral.
     """
-    places = F.sequence(F.lit(1), F.length("value") - 1)
-    numbers = F.transform(places, lambda at: _pair_number(F.col("value"), at))
     counts = (
         samples.where(F.length("value") > 1)
-        .select("is_random", F.explode(numbers).alias("pair"))
+        .select("is_random", F.explode(_character_pairs(F.col("value"))).alias("pair"))
         .groupBy("is_random", "pair").count().collect()
     )
     side = len(ALPHABET) + 1
@@ -129,11 +130,7 @@ def train(samples: DataFrame) -> Column:
 
 def likelihood_ratio(value: Column, ratios: Column) -> Column:
     """Summed log-likelihood ratio of a string's character pairs."""
-    return F.aggregate(
-        F.sequence(F.lit(1), F.greatest(F.length(value) - 1, F.lit(1))),
-        F.lit(0.0),
-        lambda total, at: total + F.get(ratios, _pair_number(value, at)),
-    )
+    return F.aggregate(_character_pairs(value), F.lit(0.0), lambda total, pair: total + F.get(ratios, pair))
 
 
 def secret_spans(text: Column, ratios: Column, least: float = 10.0) -> tuple[Column, Column]:

@@ -8,11 +8,14 @@ entity gets the same surrogate everywhere.  Surrogates that coincide with one
 another or with a real entity of the corpus are drawn anew until all differ.
 
 All of it is built-in DataFrame functions.  Whole texts are searched; null
-and empty texts stay as they are, and so do all other columns.
+and empty texts stay as they are, and so do all other columns but ``n_replaced``,
+which is added or replaced.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,9 +25,9 @@ FEMALE = "Mrs|Ms|Miss|Mme|Mlle|Madame|Mademoiselle|Frau|Señora|Señorita|Sra|Sr
 MALE = "Mr|Sir|Monsieur|Herr|Señor|Sr|Господин|господин|г-н"
 EITHER = "Mx|Dr|Prof|Professor|Doctor|Доктор|Профессор"
 # One or more forms of address, as in "Prof. Dr.".
-TITLES = rf"(?:(?:{FEMALE}|{MALE}|{EITHER})\.? )+"
+TITLES = rf"(?:(?:{FEMALE}|{MALE}|{EITHER})\.? )++"
 
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 CARD = (
     r"(?=\d)(?<![\d-])(?:\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}"
@@ -62,52 +65,70 @@ def _number(digest: Column, at: Column | int) -> Column:
 def _redrawn(value: Column, digest: Column) -> Column:
     """Other digits for digits and other letters for letters, in the same case."""
 
-    def draw(char: Column, at: Column) -> Column:
-        number = _number(digest, at)
+    def draw(char: Column, number: Column) -> Column:
         letter = F.char(number % 26 + F.when(char.rlike("[A-Z]"), 65).otherwise(97))
         return (
             F.when(char.rlike("[0-9]"), (number % 10).cast("string"))
             .when(char.rlike("[A-Za-z]"), letter).otherwise(char)
         )
 
-    return F.array_join(F.transform(F.split(value, ""), draw), "")
+    def redraw(known: Column) -> Column:
+        return F.array_join(F.transform(F.split(value, ""), lambda char, at: draw(char, _number(known, at))), "")
+
+    # As a lambda's variable the digest is computed once, not for every character.
+    return F.get(F.transform(F.array(digest), redraw), 0)
 
 
-def _name(digest: Column, cyrillic: Column, ending: Column | None = None) -> Column:
-    """A made-up name of four syllables, in the script asked for."""
-    syllables = F.when(cyrillic, F.array(*map(F.lit, CYRILLIC))).otherwise(F.array(*map(F.lit, LATIN)))
-    parts = [F.get(syllables, _number(digest, 5 * k) % len(LATIN)) for k in range(4)]
+def _name(digest: Column, cyrillic: Column, syllables: int, ending: Column | None = None) -> Column:
+    """A made-up name in the script asked for."""
+    known = F.when(cyrillic, F.array(*map(F.lit, CYRILLIC))).otherwise(F.array(*map(F.lit, LATIN)))
+    parts = [F.get(known, _number(digest, 5 * k) % len(LATIN)) for k in range(syllables)]
     return F.initcap(F.concat(*parts, *([] if ending is None else [ending])))
 
 
-def surrogate(value: Column, kind: Column, key: str, attempt: Column) -> Column:
-    """The surrogate of an entity; a higher attempt gives another one."""
+def _digest(key: str, kind: Column | str, of: Column, attempt: int = 0) -> Column:
+    kind = F.lit(kind) if isinstance(kind, str) else kind
+    return F.sha2(F.concat_ws("|", F.lit(key), kind, of, F.lit(attempt)), 256)
+
+
+def _names(value: Column) -> Column:
+    """The names of a person, without forms of address."""
+    return F.split(F.regexp_replace(value, f"^{TITLES}", ""), r" |(?<=\.)(?=\p{Lu})")
+
+
+# A form is crowded when so many draws were taken; after as many more it gets longer again.
+CROWDED = 3
+
+
+def family_surrogate(value: Column, key: str, attempt: int) -> Column:
+    """The surrogate of a family name; a higher attempt gives another one."""
+    return _name(_digest(key, "family", value, attempt), value.rlike(r"\p{IsCyrillic}"), 4 + attempt // CROWDED)
 
-    def digest(of: Column, tries: Column | int = 0) -> Column:
-        return F.sha2(F.concat_ws("|", F.lit(key), kind, of, F.lit(tries) if isinstance(tries, int) else tries), 256)
 
-    own = digest(value, attempt)
+def surrogate(value: Column, kind: Column, family: Column, key: str, attempt: int) -> Column:
+    """The surrogate of an entity; ``family`` is that of a person's family name."""
+    own, longer = _digest(key, kind, value, attempt), attempt // CROWDED
     local, domain = F.split_part(value, F.lit("@"), F.lit(1)), F.split_part(value, F.lit("@"), F.lit(2))
     host, top = F.regexp_extract(domain, r"^(.*)(\.[^.]+)$", 1), F.regexp_extract(domain, r"(\.[^.]+)$", 1)
-    email = F.concat(_redrawn(local, own), F.lit("@"), _redrawn(host, digest(domain)), top)
+    local = F.concat(local, F.lit("x" * longer))
+    email = F.concat(_redrawn(local, own), F.lit("@"), _redrawn(host, _digest(key, kind, domain)), top)
     address = F.concat_ws(".", _number(own, 0) % 100 + 11, *(_number(own, 9 * k) % 254 + 1 for k in (1, 2, 3)))
     country = F.regexp_extract(value, r"^(\+\d{1,3}|0)", 1)
-    phone = F.concat(country, _redrawn(F.regexp_replace(value, r"^(?:\+\d{1,3}|0)", ""), own))
+    number = F.concat(F.regexp_replace(value, r"^(?:\+\d{1,3}|0)", ""), F.lit("0" * longer))
     card = F.concat(F.substring(value, 1, 1), _redrawn(F.expr("substring(value, 2)"), own))
 
-    titles = F.regexp_extract(value, f"^({TITLES})", 1)
-    names = F.split(F.regexp_replace(value, f"^{TITLES}", ""), r" |(?<=\.)(?=\p{Lu})")
-    family = F.element_at(names, -1)
+    names = _names(value)
     cyrillic = value.rlike(r"\p{IsCyrillic}")
     female = value.rlike(f"^(?:{FEMALE})\\b")
     ending = F.when(cyrillic, F.when(female, "на").otherwise("н")).otherwise(F.when(female, "na").otherwise("n"))
-    person = F.when(
-        F.size(names) > 1,
-        F.concat(titles, _name(own, cyrillic, ending), F.lit(" "), _name(digest(family), cyrillic)),
-    ).otherwise(F.concat(titles, _name(digest(family, attempt), cyrillic)))
+    given = _name(_digest(key, kind, F.array_join(names, " "), attempt), cyrillic, 4 + longer, ending)
+    person = F.concat(
+        F.regexp_extract(value, f"^({TITLES})", 1),
+        F.when(F.size(names) > 1, F.concat(given, F.lit(" "))).otherwise(""), family,
+    )
     return (
         F.when(kind == "email", email).when(kind == "ip", address).when(kind == "card", card)
-        .when(kind == "phone", phone).otherwise(person)
+        .when(kind == "phone", F.concat(country, _redrawn(number, own))).otherwise(person)
     )
 
 
@@ -119,31 +140,51 @@ def kind_of(value: Column) -> Column:
     return kinds
 
 
-def distinct_surrogates(entities: DataFrame, key: str, most_attempts: int = 50) -> DataFrame:
-    """``value, kind, surrogate`` of distinct ``value``s, no two alike and none a real entity."""
-    checkpoint_dir(entities.sparkSession)
-    value, kind = F.col("value"), F.col("kind")
-    entities = entities.select("value").distinct().withColumn("kind", kind_of(value)).checkpoint()
+def _all_different(entities: DataFrame, draw: Callable[[int], Column], most_attempts: int = 50) -> DataFrame:
+    """``value, surrogate`` of distinct ``value``s, no two surrogates alike and none a value.
+
+    ``draw`` gives the surrogate's column for the number of an attempt.
+    """
     settled = None
     open_ones = entities
     for attempt in range(most_attempts):
-        drawn = open_ones.withColumn("surrogate", surrogate(value, kind, key, F.lit(attempt)))
+        drawn = open_ones.withColumn("surrogate", draw(attempt))
         # Of equal surrogates the first value keeps its own.
         first = F.row_number().over(Window.partitionBy("surrogate").orderBy("value")) == 1
         drawn = drawn.withColumn("first", first)
-        taken = entities.select(value.alias("surrogate"))
+        taken = entities.select(F.col("value").alias("surrogate"))
         if settled is not None:
             taken = taken.unionByName(settled.select("surrogate"))
         drawn = drawn.join(taken.distinct().withColumn("taken", F.lit(True)), "surrogate", "left")
         drawn = drawn.withColumn("good", F.col("first") & F.col("taken").isNull()).checkpoint()
-        good = drawn.where("good").select("value", "kind", "surrogate")
+        good = drawn.where("good").select("value", "surrogate")
         settled = good if settled is None else settled.unionByName(good)
-        open_ones = drawn.where("not good").select("value", "kind")
+        open_ones = drawn.where("not good").select(entities.columns)
         if open_ones.isEmpty():
             return settled
     raise ValueError("too many entities of one form to give each a surrogate of its own")
 
 
+def distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
+    """``value, surrogate`` of distinct ``value``s, no two alike and none a real entity.
+
+    Family names are settled first, each with a surrogate of its own, so that persons
+    who share one still do and others don't.
+    """
+    checkpoint_dir(entities.sparkSession)
+    value = F.col("value")
+    kind = kind_of(value)
+    name = F.when(F.col("kind") == "person", F.element_at(_names(value), -1))
+    entities = entities.select("value").distinct().withColumn("kind", kind).withColumn("name", name).checkpoint()
+    names = entities.where("name is not null").select(F.col("name").alias("value")).distinct().checkpoint()
+    families = _all_different(names, lambda attempt: family_surrogate(value, key, attempt))
+    named = entities.join(families.select(value.alias("name"), F.col("surrogate").alias("family")), "name", "left")
+    return _all_different(
+        named.select("value", "kind", "family").checkpoint(),
+        lambda attempt: surrogate(value, F.col("kind"), F.col("family"), key, attempt),
+    )
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in ``text`` and the number of replacements in ``n_replaced``."""
     text = F.col("text")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from daybook.llm.folds import sample_per_class
-from daybook.llm.remembered import Remembered
+from daybook.llm.remembered import Remembered, memory_of
 
 BUCKETS = 1 << 20
 # Small samples are gone through more often, to make so many steps.
@@ -190,10 +190,11 @@ def score(text: Column | str, model: ToxicityModel) -> Column:
     @arrow_udf("double")
     def toxicity(batches: pa.Array) -> pa.Array:
         odds = _word_odds(model)
+        learnt = model.weights.any()
         scores = []
         for text in batches.to_pylist():
-            words = distinct_words(text)
-            if words and model.weights.any():
+            words = distinct_words(text) if learnt else ()
+            if words:
                 value = model.bias + sum(map(odds.__getitem__, words)) / max(len(words), LEAST_WORDS)
                 scores.append(1 / (1 + math.exp(-max(-50.0, min(50.0, value)))))
             else:
@@ -203,12 +204,10 @@ def score(text: Column | str, model: ToxicityModel) -> Column:
     return toxicity(F.col(text) if isinstance(text, str) else text)
 
 
-_current: list = []
-
-
 def _word_odds(model: ToxicityModel) -> Remembered:
-    """The worker's store for this model; it outlives tasks, and one is kept at a time."""
-    key = hash(model.weights.tobytes())
-    if not _current or _current[0] != key:
-        _current[:] = [key, word_odds(model.weights)]
-    return _current[1]
+    """The worker's store for this model; one is kept at a time."""
+    key, memory = hash(model.weights.tobytes()), memory_of("toxicity")
+    if key not in memory:
+        memory.clear()
+        memory[key] = word_odds(model.weights)
+    return memory[key]

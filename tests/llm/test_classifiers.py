@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 
 from daybook.llm import language_profiles, quality_rules, toxicity
+from daybook.llm.folds import sample_texts
 
 
 def test_toxicity_learns_stems_and_their_misspellings(words):
@@ -114,3 +115,14 @@ def test_rules_find_the_planted_thresholds():
         caught |= np.all([c.holds(values) for c in rule], axis=0)
     assert np.mean(caught == bad) > 0.97
     assert quality_rules.learn_rules(values, np.zeros(2000, bool)) == []
+
+
+def test_languages_with_long_texts_only_and_many_copies(spark):
+    texts = [("de", "der Hund und die Katze schlafen " * 900), ("en", "the dog and the cat are asleep " * 900)]
+    texts += [("en", "the birds are singing in the trees")] * 500 + [(None, "x"), ("fr", None), ("fr", "")]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(texts)], "doc_id long, lang string, text string")
+    sample = sample_texts(docs, "lang", 10, 1000).collect()
+    assert Counter(r["lang"] for r in sample) == {"de": 1, "en": 2}
+    assert max(len(r["text"]) for r in sample) == 1000
+    profiles = language_profiles.fit(docs, max_chars=1000)
+    assert language_profiles.identify("die Katze und der Hund", profiles)[0] == "de"

@@ -39,6 +39,11 @@ def test_divide_skip_counts_like_a_full_merge():
             }
 
 
+def test_frequent_shingles_are_counted_in_full(spark):
+    docs = spark.createDataFrame([("again " * 50_000,)] * 2, "text string")
+    assert jaccard_join.shingle_counts(docs).max() == 2 * 49_996
+
+
 def test_near_duplicates_equal_brute_force(spark, words, odd_docs):
     rng = random.Random(9)
     texts = []
