@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from daybook.llm import bpe, decontamination, jaccard_join, secrets, toxicity
 from daybook.llm.queries import TOXIC
 from daybook.llm.tokenizer_files import tokenizer_path
-from daybook.session import scratch_dir
+from daybook.session import path_exists, scratch_dir
+from daybook.sources.batches import commit_batch
 from daybook.sources.tables import read_table, table_path
 
 
@@ -73,12 +74,16 @@ def run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> Dat
     """Apply all stages to the documents of a folder of tables.
 
     Each stage's result is written under ``out_dir``, by default a new folder
-    beside the checkpoints, and read back for the next.
+    beside the checkpoints, and read back for the next.  A run that was stopped
+    goes on behind its last finished stage when it is given the same ``out_dir``;
+    other documents need a folder of their own.
     """
     out_dir = out_dir or scratch_dir(spark, "corpus")
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
     for number, (name, stage) in enumerate(STAGES, 1):
-        path = os.path.join(out_dir, f"{number}-{name.replace(' ', '-')}")
-        stage(spark, docs, tables_dir).write.parquet(path)
+        result = f"{number}-{name.replace(' ', '-')}"
+        path = os.path.join(out_dir, f"batch={result}")
+        if not path_exists(spark, path):
+            commit_batch(stage(spark, docs, tables_dir), out_dir, result)
         docs = spark.read.parquet(path)
     return docs
