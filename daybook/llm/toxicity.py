@@ -89,23 +89,26 @@ def _bags(
     """The buckets to learn; of each text, which of these and their shares."""
     known: dict[str, np.ndarray] = {}
     bags = []
-    for text in texts:
+    found, in_toxic = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
+    for text, answer in zip(texts, toxic):
         words = distinct_words(text)
         for word in words:
             if word not in known:
-                known[word] = np.array(subwords(word))
+                known[word] = np.array(subwords(word), np.int32)
         parts = [known[w] for w in words]
         sizes = np.fromiter(map(len, parts), np.int64, len(parts))
         buckets, place = np.unique(np.concatenate(parts), return_inverse=True)
         shares = np.bincount(place, np.repeat(1 / sizes, sizes)) / max(len(words), LEAST_WORDS)
         bags.append((buckets, shares.astype(np.float32)))
-    found = np.bincount(np.concatenate([b for b, _ in bags]), minlength=BUCKETS)
-    holders = np.repeat(toxic, [len(b) for b, _ in bags])
-    in_toxic = np.bincount(np.concatenate([b for b, _ in bags]), holders, BUCKETS)
+        found[buckets] += 1
+        in_toxic[buckets] += answer
     used = _telling(found, in_toxic, toxic, common, evidence)
-    rank = np.full(BUCKETS, -1)
+    rank = np.full(BUCKETS, -1, np.int32)
     rank[used] = np.arange(len(used))
-    return used, [(rank[b][rank[b] >= 0], s[rank[b] >= 0]) for b, s in bags]
+    for k, (buckets, shares) in enumerate(bags):
+        learnt = rank[buckets] >= 0
+        bags[k] = rank[buckets[learnt]], shares[learnt]
+    return used, bags
 
 
 def train(
