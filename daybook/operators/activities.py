@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.operators.classify import Classification
+from daybook.operators.classify import CategoryRules, Classification
 from daybook.operators.summary import label_columns
 from daybook.functions import employable
 from daybook.spec import DEFAULT_SPEC, LABEL_COLUMNS, SurveySpec, is_activity
@@ -49,6 +49,42 @@ def _category_lookup(classification: Classification, activities: list[str]):
     return expr if expr is not None else F.lit(None).cast("string")
 
 
+LONG_SCHEMA = "tucaseid long, activity string, category string, minutes int, tuyear int"
+
+
+def long_table(survey: DataFrame, rules: CategoryRules) -> DataFrame:
+    """One row per survey row and activity with minutes other than 0; missing minutes stay null.
+
+    Zeros are left out before rows are made of the columns.  Rows are dealt by survey
+    year, large years to several tasks, so that a table stored by year has few files.
+    """
+    names = activity_columns(survey)
+    matches = [rules.match(a) for a in names]
+    cells = F.transform(
+        F.array(*(F.col(a).cast("int") for a in names)), lambda m, k: F.struct(k.alias("k"), m.alias("minutes"))
+    )
+    reported = F.filter(cells, lambda c: c["minutes"].isNull() | (c["minutes"] != 0))
+    rows = survey.select("tucaseid", F.col("tuyear").cast("int").alias("tuyear"), reported.alias("cells"))
+    cell = rows.hint("rebalance", "tuyear").select("tucaseid", "tuyear", F.explode("cells").alias("c"))
+    return cell.select(
+        "tucaseid",
+        F.get(F.array(*map(F.lit, names)), F.col("c.k")).alias("activity"),
+        F.get(F.array(*(F.lit(m and m.category) for m in matches)), F.col("c.k")).cast("string").alias("category"),
+        "c.minutes", "tuyear",
+    )
+
+
+def mean_minutes_by_weekday(survey: DataFrame) -> DataFrame:
+    """``tudiaryday, activity, mean_minutes``: mean of the reported minutes on each diary day."""
+    names = activity_columns(survey)
+    means = survey.groupBy(F.col("tudiaryday").cast("int").alias("tudiaryday")).agg(
+        F.array(*(F.avg(a) for a in names)).alias("means")
+    )
+    return means.select("tudiaryday", F.posexplode("means").alias("k", "mean_minutes")).select(
+        "tudiaryday", F.get(F.array(*map(F.lit, names)), F.col("k")).alias("activity"), "mean_minutes"
+    )
+
+
 def activity_means_by_cohort(
     survey: DataFrame, classification: Classification, spec: SurveySpec = DEFAULT_SPEC
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators import cohorts, deliveries
 from daybook.operators.classify import CategoryRules
+from daybook.operators.corrections import correction_log
 from daybook.functions import employable
 from daybook.operators.summary import classify_table, label_columns, measure_columns
 from daybook.spec import LABEL_COLUMNS, MEASURE_COLUMNS
@@ -183,6 +184,12 @@ def upsert_deliveries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliveries.upsert_summary(deliveries.merge_versions(snapshot, records))
 
 
+def correction_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every survey value that a delivered correction changes, for review before a merge."""
+    snapshot, records, layout = _snapshot_and_records(spark, tables_dir)
+    return correction_log(snapshot, records, layout)
+
+
 def write_merged_survey(
     snapshot: DataFrame, lines: DataFrame, layout: list[str], out_path: str
 ) -> None:

@@ -7,10 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.operators import cohorts
+from daybook.operators import activities, cohorts, estimates
 from daybook.operators.classify import CategoryRules, Classification
+from daybook.operators.effects import adjusted_effects
 from daybook.operators.summary import classify_table, respondent_summary
-from daybook.session import tune_for_wide_rows
+from daybook.operators.together import activities_done_together
+from daybook.session import checkpoint_dir, scratch_dir, tune_for_wide_rows
+from daybook.sources.batches import current_table, replace_table
 from daybook.sources.csv import read_survey_csv_declared
 from daybook.sources.delivery import layout_from_catalog
 from daybook.sources.tables import read_table
@@ -294,3 +297,43 @@ def time_use_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     _, profiles = time_use_clusters(summary_of(spark, tables_dir))
     return profiles
+
+
+def activity_long_table_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the survey as one row per respondent day and activity, stored by year, and return it.
+
+    A rerun replaces the table.  Without ``out_dir`` it goes to a new folder beside the checkpoints.
+    """
+    survey = survey_table(spark, tables_dir)
+    rules = CategoryRules.from_table(read_table(spark, tables_dir, RULES))
+    out_dir = out_dir or scratch_dir(spark, "activities")
+    replace_table(activities.long_table(survey, rules), out_dir, "tuyear")
+    return current_table(spark, out_dir, activities.LONG_SCHEMA).select(
+        "tucaseid", "tuyear", "activity", "category", "minutes"
+    )
+
+
+def activity_hours_by_weekday_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean minutes of every activity on each day of the week."""
+    return activities.mean_minutes_by_weekday(survey_table(spark, tables_dir))
+
+
+def adjusted_hours_effects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shift of daily hours by sex, age, working status, children and weekends, each adjusted for the others."""
+    return adjusted_effects(summary_of(spark, tables_dir, keep=["tudiaryday", "trchildnum"]))
+
+
+def cohort_standard_errors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standard errors and 95 % intervals of the cohorts' weighted mean hours."""
+    return estimates.cohort_standard_errors(summary_of(spark, tables_dir, keep=["tucaseid", "tufnwgtp"]))
+
+
+def calibrated_weights_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Survey weights under which all diary days of a year count alike."""
+    return estimates.calibrated_weights(survey_table(spark, tables_dir))
+
+
+def activities_done_together_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of activities that are done together on at least 1 % of the days."""
+    checkpoint_dir(spark)
+    return activities_done_together(survey_table(spark, tables_dir))
