@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# The sample is small, but what is done with its texts may not be.
+SAMPLE_PARTS = 32
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document is held out of training; one in four is.  A null id isn't."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
@@ -20,22 +24,21 @@ def piece(text: Column, max_chars: int) -> Column:
 
 
 def sample_texts(docs: DataFrame, group: str, rows: int, max_chars: int) -> DataFrame:
-    """``group, text``: up to ``rows`` distinct texts of each value of a column, drawn by their hash.
+    """``group, text``: about ``rows`` distinct texts of each value of a column, or all if it has fewer.
 
-    Of longer texts a piece of ``max_chars`` characters is taken.  Hashes are first held to
-    a limit that about twice ``rows`` texts pass, so that no task ranks more than these.
+    Of longer texts a piece of ``max_chars`` characters is taken.  Texts are drawn by holding
+    their hash to a limit, so nothing is ranked and copies of a text count once.
     """
     drawn = docs.where(F.col(group).isNotNull() & (F.length("text") > 0)).select(
         group, "text", F.xxhash64("text").alias("draw")
     )
-    share = 2.0 * rows / F.approx_count_distinct("draw")
-    limits = drawn.groupBy(group).agg(((F.least(share, F.lit(1.0)) - 0.5) * 2.0**64).alias("limit"))
-    low = (
-        drawn.join(F.broadcast(limits), group).where(F.col("draw") <= F.col("limit"))
-        .select(group, piece(F.col("text"), max_chars).alias("text"), "draw").dropDuplicates([group, "draw"])
+    share = F.least(rows / F.approx_count_distinct("draw"), F.lit(1.0))
+    limits = drawn.groupBy(group).agg(((share - 0.5) * 2.0**64).alias("limit"))
+    low = drawn.join(F.broadcast(limits), group).where(F.col("draw") <= F.col("limit"))
+    return (
+        low.select(group, piece(F.col("text"), max_chars).alias("text"), "draw")
+        .repartition(SAMPLE_PARTS, "draw").dropDuplicates([group, "draw"]).select(group, "text")
     )
-    place = F.row_number().over(Window.partitionBy(group).orderBy("draw"))
-    return low.withColumn("place", place).where(F.col("place") <= rows).select(group, "text")
 
 
 def sample_per_class(

@@ -71,34 +71,34 @@ def pattern_spans(text: Column) -> Column:
 def _character_pairs(value: Column) -> Column:
     """Numbers of a string's character pairs, in order; characters outside the alphabet count as one."""
     places = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(ALPHABET), c))
-    following = F.slice(places, 2, F.greatest(F.size(places) - 1, F.lit(0)))
-    return F.zip_with(
-        F.slice(places, 1, F.size(following)), following, lambda first, second: first * (len(ALPHABET) + 1) + second
-    )
+
+    def pairs(known: Column) -> Column:
+        last = F.size(known) - 1
+        return F.zip_with(
+            F.slice(known, 1, last), F.slice(known, 2, last), lambda first, second: first * (len(ALPHABET) + 1) + second
+        )
+
+    # As a lambda's variable the places are looked up once.
+    return F.get(F.transform(F.array(places), pairs), 0)
 
 
 def labelled_samples(docs: DataFrame, rows: int = 2000, max_chars: int = 20_000) -> DataFrame:
     """``value, is_random``: strings found by patterns, and long runs of texts without any.
 
-    Each kind comes from up to ``rows`` texts, drawn by a hash; of longer texts
+    Each kind comes from about ``rows`` texts, drawn by a hash; of longer texts
     ``max_chars`` characters are taken.
     """
     text = F.col("text")
     any_pattern = "|".join(f"(?:{p})" for p in PATTERNS.values())
-    drawn = sample_texts(docs.select("text", text.rlike(any_pattern).alias("holds")), "holds", rows, max_chars)
-    with_secrets, without = drawn.where("holds"), drawn.where("not holds")
+    holds = F.coalesce(text.rlike(any_pattern), F.lit(False))  # never null, so it isn't tested twice
+    drawn = sample_texts(docs.select("text", holds.alias("holds")), "holds", rows, max_chars)
     spans = F.filter(pattern_spans(text), lambda s: s["end"] > s["start"])
-    random = with_secrets.select("text", F.explode(spans).alias("s")).select(
-        F.regexp_extract(
-            F.substring(text, F.col("s.start") + 1, F.col("s.end") - F.col("s.start")), RUN + "{8,}$", 0
-        ).alias("value"),
-        F.lit(True).alias("is_random"),
-    )
-    ordinary = without.select(
-        F.explode(F.regexp_extract_all(text, F.lit(RUN + "{8,}"), F.lit(0))).alias("value"),
-        F.lit(False).alias("is_random"),
+    random = F.transform(
+        spans, lambda s: F.regexp_extract(F.substring(text, s["start"] + 1, s["end"] - s["start"]), RUN + "{8,}$", 0)
     )
-    return random.unionByName(ordinary).where(F.length("value") > 1)
+    ordinary = F.regexp_extract_all(text, F.lit(RUN + "{8,}"), F.lit(0))
+    values = F.explode(F.when(F.col("holds"), random).otherwise(ordinary))
+    return drawn.select(values.alias("value"), F.col("holds").alias("is_random")).where(F.length("value") > 1)
 
 
 def train(samples: DataFrame) -> Column:
