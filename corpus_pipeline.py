@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from daybook.llm import bpe, decontamination, jaccard_join, secrets, toxicity
 from daybook.llm.queries import TOXIC
+from daybook.llm.texts import tune_for_long_texts
 from daybook.llm.tokenizer_files import tokenizer_path
 from daybook.session import path_exists, scratch_dir
 from daybook.sources.batches import commit_batch
@@ -22,6 +23,7 @@ from daybook.sources.tables import read_table, table_path
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that count as toxic; those without words stay, as do all when no model could be learnt."""
+    tune_for_long_texts(spark)
     model = toxicity.fit(docs, read_table(spark, tables_dir, "labels"))
     if not model.weights.any():
         return docs
@@ -52,6 +54,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
+    tune_for_long_texts(spark)
     path = tokenizer_path()
     encoded = docs.select("doc_id", "source", "lang", "text", bpe.encode("text", path).alias("token_ids"))
     return encoded.select(
