@@ -28,8 +28,8 @@ from pyspark.sql.functions import arrow_udf
 
 from daybook.llm.remembered import Remembered, memory_of
 
-# Pieces remembered per worker process; twice as many, some 200 MB, before old ones go.
-CACHE_ENTRIES = 500_000
+# Pieces remembered per worker process; twice as many, some 120 MB, before old ones go.
+CACHE_ENTRIES = 300_000
 
 # The split pattern of byte-level BPE vocabularies.
 PIECES = regex.compile(
@@ -155,18 +155,31 @@ def load_tokenizer(path: str) -> BytePairTokenizer:
     return memory[path]
 
 
+def _ids_of(texts: pa.Array, tokenizer: BytePairTokenizer) -> pa.ListArray:
+    encoded = [None if t is None else tokenizer.encode(t) for t in texts.to_pylist()]
+    sizes = np.fromiter((len(e or b"") // 4 for e in encoded), np.int64, len(encoded))
+    ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    values = pa.array(np.frombuffer(b"".join(e for e in encoded if e), np.int32))
+    missing = np.fromiter((e is None for e in encoded), bool, len(encoded))
+    return pa.ListArray.from_arrays(pa.array(ends), values, mask=pa.array(missing))
+
+
+def _texts_of(lists: pa.ListArray, tokenizer: BytePairTokenizer) -> pa.Array:
+    join, strings = b"".join, tokenizer.strings
+    flat, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+    texts = [
+        join(map(strings.__getitem__, flat[start:end].tolist())).decode("utf-8", "replace")
+        for start, end in zip(ends, ends[1:])
+    ]
+    return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
+
+
 def encode(text: Column | str, path: str) -> Column:
     """Token ids (array<int>) of a text column; null for a null text."""
 
     @arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
-        tokenizer = load_tokenizer(path)
-        encoded = [None if t is None else tokenizer.encode(t) for t in texts.to_pylist()]
-        sizes = np.fromiter((len(e or b"") // 4 for e in encoded), np.int64, len(encoded))
-        ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-        values = pa.array(np.frombuffer(b"".join(e for e in encoded if e), np.int32))
-        missing = np.fromiter((e is None for e in encoded), bool, len(encoded))
-        return pa.ListArray.from_arrays(pa.array(ends), values, mask=pa.array(missing))
+        return _ids_of(texts, load_tokenizer(path))
 
     return token_ids(text)
 
@@ -176,12 +189,21 @@ def decode(ids: Column | str, path: str) -> Column:
 
     @arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
-        join, strings = b"".join, load_tokenizer(path).strings
-        flat, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
-        texts = [
-            join(map(strings.__getitem__, flat[start:end].tolist())).decode("utf-8", "replace")
-            for start, end in zip(ends, ends[1:])
-        ]
-        return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
+        return _texts_of(lists, load_tokenizer(path))
 
     return decoded(ids)
+
+
+def encode_and_decode(text: Column | str, path: str) -> Column:
+    """A text's token ids (``ids``) and the text they decode to (``decoded``), both null for a null text.
+
+    Spark would encode every text twice for a decoded column of an encoded one.
+    """
+
+    @arrow_udf("ids array<int>, decoded string")
+    def round_trip(texts: pa.Array) -> pa.Array:
+        tokenizer = load_tokenizer(path)
+        ids = _ids_of(texts, tokenizer)
+        return pa.StructArray.from_arrays([ids, _texts_of(ids, tokenizer)], ["ids", "decoded"])
+
+    return round_trip(text)

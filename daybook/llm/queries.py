@@ -32,9 +32,8 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and checksums of every document's token ids and of the text they decode to."""
     path = tokenizer_path()
     docs = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    encoded = docs.select("doc_id", bpe.encode("text", path).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", bpe.decode("ids", path).alias("decoded"))
-    return decoded.select(
+    encoded = docs.select("doc_id", bpe.encode_and_decode("text", path).alias("tokens")).select("doc_id", "tokens.*")
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

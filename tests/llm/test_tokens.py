@@ -35,6 +35,14 @@ def test_odd_texts_round_trip(odd_docs):
     assert [r["ids"] for r in rows if r["text"] == ""] == [[]]
 
 
+def test_encoding_and_decoding_at_once_equals_both_steps(odd_docs):
+    path = tokenizer_path()
+    both = bpe.encode_and_decode("text", path)
+    rows = odd_docs.select("text", bpe.encode("text", path).alias("ids"), both.alias("both")).collect()
+    assert len(rows) == len(ODD_TEXTS) + 2
+    assert all((r["both"]["ids"], r["both"]["decoded"]) == (r["ids"], r["text"]) for r in rows)
+
+
 def test_ledger_follows_changes_and_ignores_repeated_batches(spark, words):
     ledger, tokenizers = scratch_dir(spark, "ledger"), {"v1": tokenizer_path()}
     schema = "source string, lang string, text string"
