@@ -56,11 +56,12 @@ def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
     """Token ids of every document, and whether they decode to its text."""
     tune_for_long_texts(spark)
     path = tokenizer_path()
-    encoded = docs.select("doc_id", "source", "lang", "text", bpe.encode("text", path).alias("token_ids"))
-    return encoded.select(
-        "doc_id", "source", "lang", "token_ids",
-        F.size("token_ids").alias("n_tokens"),
-        bpe.decode("token_ids", path).eqNullSafe(F.col("text")).alias("round_trip"),
+    tokens = bpe.encode_and_decode("text", path).alias("tokens")
+    return docs.select("doc_id", "source", "lang", "text", tokens).select(
+        "doc_id", "source", "lang",
+        F.col("tokens.ids").alias("token_ids"),
+        F.size("tokens.ids").alias("n_tokens"),
+        F.col("tokens.decoded").eqNullSafe(F.col("text")).alias("round_trip"),
     )
 
 
