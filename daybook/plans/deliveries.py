@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from daybook.operators import cohorts, deliveries
 from daybook.operators.classify import CategoryRules
 from daybook.operators.corrections import correction_log
+from daybook.operators.history import VERSION_COLUMNS, extended_history, respondent_history
 from daybook.functions import employable
 from daybook.operators.summary import classify_table, label_columns, measure_columns
 from daybook.spec import LABEL_COLUMNS, MEASURE_COLUMNS
@@ -217,6 +218,26 @@ def merged_survey_table_job(
     return spark.read.parquet(out_path)
 
 
+def respondent_history_job(
+    spark: SparkSession, tables_dir: str, out_path: str | None = None, earlier: str | None = None
+) -> DataFrame:
+    """Write every version of each respondent's record; return the versions' times and sources.
+
+    The deliveries are added to the history written at ``earlier``, if given, else to the
+    survey table.  Without ``out_path`` the result goes to a new folder beside the checkpoints;
+    it can't be the folder of the earlier history, which stays as it is.  Read the written
+    table with ``survey_as_of`` for the survey at any time.
+    """
+    snapshot, records, layout = _snapshot_and_records(spark, tables_dir)
+    if earlier:
+        versions = extended_history(spark.read.parquet(earlier), records, layout)
+    else:
+        versions = respondent_history(snapshot, records, layout)
+    out_path = out_path or scratch_dir(spark, "respondent-history")
+    versions.write.parquet(out_path)
+    return spark.read.parquet(out_path).select("tucaseid", *VERSION_COLUMNS)
+
+
 def merged_cohort_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cohort report over the survey after deliveries are merged in.
 
