@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from daybook.operators import cohorts, deliveries
 from daybook.operators.classify import CategoryRules
 from daybook.operators.corrections import correction_log
+from daybook.operators.drift import delivery_drift
 from daybook.operators.history import VERSION_COLUMNS, extended_history, respondent_history
 from daybook.functions import employable
 from daybook.operators.summary import classify_table, label_columns, measure_columns
@@ -191,6 +192,12 @@ def correction_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return correction_log(snapshot, records, layout)
 
 
+def delivery_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each column of a delivered file departs from the survey, to catch miscoded or emptied ones."""
+    snapshot, records, layout = _snapshot_and_records(spark, tables_dir)
+    return delivery_drift(snapshot, records, layout)
+
+
 def write_merged_survey(
     snapshot: DataFrame, lines: DataFrame, layout: list[str], out_path: str
 ) -> None:
