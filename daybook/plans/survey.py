@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from daybook.operators import activities, cohorts, estimates
 from daybook.operators.classify import CategoryRules, Classification
 from daybook.operators.effects import adjusted_effects
+from daybook.operators.imputation import completed_survey, distinct_days, fill_missing_minutes
 from daybook.operators.summary import classify_table, respondent_summary
 from daybook.operators.together import activities_done_together
 from daybook.session import checkpoint_dir, scratch_dir, tune_for_wide_rows
@@ -337,3 +338,18 @@ def activities_done_together_job(spark: SparkSession, tables_dir: str) -> DataFr
     """Sets of activities that are done together on at least 1 % of the days."""
     checkpoint_dir(spark)
     return activities_done_together(survey_table(spark, tables_dir))
+
+
+def missing_minutes_filled_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fill missing activity minutes from similar respondents, write the completed survey, and list what was filled.
+
+    Under ``out_dir``, by default a new folder beside the checkpoints, ``survey`` holds the completed
+    table and ``fills`` the list.  A rerun replaces both.
+    """
+    out_dir = out_dir or scratch_dir(spark, "imputation")
+    replace_table(distinct_days(survey_table(spark, tables_dir)), f"{out_dir}/days")
+    days = current_table(spark, f"{out_dir}/days")
+    replace_table(fill_missing_minutes(days), f"{out_dir}/fills")
+    fills = current_table(spark, f"{out_dir}/fills")
+    replace_table(completed_survey(days, fills), f"{out_dir}/survey")
+    return fills.select("tucaseid", "activity", "working", "sex", "age", "donor_id", "minutes")

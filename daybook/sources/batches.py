@@ -30,20 +30,21 @@ def commit_batch(rows: DataFrame, folder: str, batch: str) -> bool:
     return True
 
 
-def replace_table(rows: DataFrame, folder: str, partition_by: str) -> None:
-    """Make ``rows`` the current version of the table in ``folder``, stored by a column.
+def replace_table(rows: DataFrame, folder: str, *partition_by: str) -> None:
+    """Make ``rows`` the current version of the table in ``folder``, stored by any given columns.
 
     Readers see the former version until the new one is complete.  Former versions stay
     until someone removes them.
     """
     spark = rows.sparkSession
     number = max(_versions(spark, folder), default=0) + 1
-    rows.write.partitionBy(partition_by).parquet(f"{folder}/version-{number:09d}")
+    rows.write.partitionBy(*partition_by).parquet(f"{folder}/version-{number:09d}")
 
 
-def current_table(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def current_table(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
     """The current version of a table written by :func:`replace_table`."""
-    return spark.read.schema(schema).parquet(f"{folder}/version-{max(_versions(spark, folder)):09d}")
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(f"{folder}/version-{max(_versions(spark, folder)):09d}")
 
 
 def _versions(spark: SparkSession, folder: str) -> list[int]:
