@@ -54,7 +54,7 @@ def byte_symbols() -> list[str]:
 class BytePairTokenizer:
     """One vocabulary file: encodes texts to ids and decodes them."""
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, cache_entries: int = CACHE_ENTRIES) -> None:
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         vocab = spec["model"]["vocab"]
@@ -78,8 +78,8 @@ class BytePairTokenizer:
             regex.compile("(" + "|".join(map(regex.escape, added)) + ")") if added else None
         )
         # Ids of pieces, as int32 bytes: those with a space before them, and others.
-        self.spaced = Remembered(lambda rest: self._pieces(" " + rest), CACHE_ENTRIES)
-        self.plain = Remembered(self._pieces, CACHE_ENTRIES // 4)
+        self.spaced = Remembered(lambda rest: self._pieces(" " + rest), cache_entries)
+        self.plain = Remembered(self._pieces, cache_entries // 4)
 
     def _pieces(self, text: str) -> bytes:
         pieces = PIECES.findall(text)
@@ -147,12 +147,12 @@ class BytePairTokenizer:
         return b"".join(map(self.strings.__getitem__, ids)).decode("utf-8", "replace")
 
 
-def load_tokenizer(path: str) -> BytePairTokenizer:
+def load_tokenizer(path: str, cache_entries: int = CACHE_ENTRIES) -> BytePairTokenizer:
     """The tokenizer of a file, kept with its pieces while the worker encodes and decodes."""
     memory = memory_of("tokens")
-    if path not in memory:
-        memory[path] = BytePairTokenizer(path)
-    return memory[path]
+    if (path, cache_entries) not in memory:
+        memory[path, cache_entries] = BytePairTokenizer(path, cache_entries)
+    return memory[path, cache_entries]
 
 
 def _ids_of(texts: pa.Array, tokenizer: BytePairTokenizer) -> pa.ListArray:
@@ -194,15 +194,16 @@ def decode(ids: Column | str, path: str) -> Column:
     return decoded(ids)
 
 
-def encode_and_decode(text: Column | str, path: str) -> Column:
+def encode_and_decode(text: Column | str, path: str, cache_entries: int = CACHE_ENTRIES) -> Column:
     """A text's token ids (``ids``) and the text they decode to (``decoded``), both null for a null text.
 
-    Spark would encode every text twice for a decoded column of an encoded one.
+    Spark would encode every text twice for a decoded column of an encoded one.  Fewer
+    ``cache_entries`` take less memory of each worker and more time, with the same result.
     """
 
     @arrow_udf("ids array<int>, decoded string")
     def round_trip(texts: pa.Array) -> pa.Array:
-        tokenizer = load_tokenizer(path)
+        tokenizer = load_tokenizer(path, cache_entries)
         ids = _ids_of(texts, tokenizer)
         return pa.StructArray.from_arrays([ids, _texts_of(ids, tokenizer)], ["ids", "decoded"])
 
