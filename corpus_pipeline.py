@@ -56,7 +56,8 @@ def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
     """Token ids of every document, and whether they decode to its text."""
     tune_for_long_texts(spark)
     path = tokenizer_path()
-    tokens = bpe.encode_and_decode("text", path).alias("tokens")
+    # Executors hold much memory after the stages before, so workers remember half as much as usual.
+    tokens = bpe.encode_and_decode("text", path, bpe.CACHE_ENTRIES // 2).alias("tokens")
     return docs.select("doc_id", "source", "lang", "text", tokens).select(
         "doc_id", "source", "lang",
         F.col("tokens.ids").alias("token_ids"),
