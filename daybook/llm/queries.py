@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm import (
@@ -102,12 +102,12 @@ def secret_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     ratios = secrets.train(secrets.labelled_samples(docs))
     found = secrets.find_secrets(docs, ratios).select("doc_id", "pattern_spans", "random_spans")
-    counts = [
-        F.size(F.filter("pattern_spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-        for k, kind in enumerate(secrets.PATTERNS)
-    ]
+
+    def count_of(kind: int) -> Column:  # a second parameter of the lambda would be the span's index
+        return F.size(F.filter("pattern_spans", lambda s: s["kind"] == kind)).cast("long")
+
     return found.select(
-        "doc_id", *counts,
+        "doc_id", *(count_of(k).alias(f"n_{kind}") for k, kind in enumerate(secrets.PATTERNS)),
         F.sha2(secrets.span_list(F.col("pattern_spans")), 256).alias("base_sha256"),
         secrets.span_list(F.array_sort(F.concat("pattern_spans", "random_spans"))).alias("spans"),
     )
