@@ -31,7 +31,8 @@ def correction_log(survey: DataFrame, records: DataFrame, layout: Sequence[str])
     def values(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(ID_COLUMN, F.array(*(F.col(c).cast("double") for c in columns)).alias(name))
 
-    both = values(survey, "old").join(values(latest_records(records), "new"), ID_COLUMN)
+    # Spark takes an array for a few bytes and would broadcast one of the wide tables.
+    both = values(survey, "old").join(values(latest_records(records), "new").hint("merge"), ID_COLUMN)
     cells = F.transform(
         F.arrays_zip("old", "new"),
         lambda cell, k: F.struct(k.alias("k"), cell["old"].alias("old_value"), cell["new"].alias("new_value")),

@@ -47,6 +47,15 @@ def test_restated_values_are_no_corrections(spark):
     assert [tuple(r) for r in correction_log(old, new, old.columns).collect()] == [(1, "a", 6.0, 5.0)]
 
 
+def test_wide_rows_are_not_broadcast_for_the_correction_log(spark, tmp_path):
+    spark.range(100).selectExpr("id tucaseid", "id a").write.parquet(f"{tmp_path}/old")
+    old = spark.read.parquet(f"{tmp_path}/old")
+    new = old.selectExpr("tucaseid", "a + 1 a", "timestamp '2025-01-01' received_at", "'f' file_name", "1L line_no")
+    log = correction_log(old, new, old.columns)
+    assert "Broadcast" not in log._jdf.queryExecution().executedPlan().toString()
+    assert log.count() == 100
+
+
 def test_adjusted_effects(spark):
     summary = survey.summary_of(spark, tables("odd"), keep=["tudiaryday", "trchildnum"])
     plain = summary.toPandas()
