@@ -179,3 +179,16 @@ def test_activities_done_together(spark):
     assert {*found} == {*expected} and len(expected) == 4
     assert all(np.allclose(found[k], v) for k, v in expected.items())
     assert activities_done_together(table.limit(0)).isEmpty()
+
+
+def test_activities_done_together_on_many_varied_days(spark):
+    """Twelve activities done on nearly all days make 4,083 frequent sets; days fill several blocks."""
+    names = [f"t{k:06}" for k in range(12)]
+    table = spark.range(0, 25_003, numPartitions=2).select(
+        *(F.when(F.col("id") % (50 + k) != 0, 5).alias(a) for k, a in enumerate(names))
+    )
+    found = {r["activities"]: r["days"] for r in activities_done_together(table, percent=50).collect()}
+    done = np.array([np.arange(25_003) % (50 + k) != 0 for k in range(12)])
+    assert len(found) == 2**12 - 13
+    for some in ((0, 1), (3, 7, 11), range(12)):
+        assert found[",".join(names[k] for k in some)] == done[[*some]].all(axis=0).sum()
