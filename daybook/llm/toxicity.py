@@ -16,6 +16,7 @@ two classes exists.
 
 from __future__ import annotations
 
+import ctypes
 import math
 from dataclasses import dataclass
 from zlib import crc32
@@ -174,6 +175,14 @@ def train(
     return ToxicityModel(weights, float(bias[1] - bias[0]) + shift, share)
 
 
+def return_free_memory() -> None:
+    """Give memory that training has freed back to the system, if the C library can."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def fit(
     docs: DataFrame, labels: DataFrame, rows: int = 2000, max_chars: int = 20_000
 ) -> ToxicityModel:
@@ -184,7 +193,10 @@ def fit(
     counts = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().where("toxic in (0, 1)").collect()}
     share = (counts.get(1, 0) + 1) / (sum(counts.values()) + 2)
     sample = sample_per_class(docs, labels, "toxic", [0, 1], rows, max_chars).toArrow()
-    return train(sample["text"].to_pylist(), sample["toxic"].to_numpy(), share)
+    model = train(sample["text"].to_pylist(), sample["toxic"].to_numpy(), share)
+    del sample
+    return_free_memory()
+    return model
 
 
 def score(text: Column | str, model: ToxicityModel) -> Column:
