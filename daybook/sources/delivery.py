@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.spec import ID_COLUMN, WEIGHT_COLUMN, survey_schema
+from daybook.spec import ID_COLUMN, survey_schema
 
 # Largest number of file descriptors that is broadcast; beyond it the join
 # with the data lines is a shuffle join.
@@ -28,8 +28,10 @@ MAX_BROADCAST_FILES = 20_000
 # Upper bound on the layout read from the column catalogue.
 MAX_LAYOUT_COLUMNS = 100_000
 
-INT_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# A character that occurs in no number.
+NOT_NUMERIC = r"[^0-9+.,-]"
+# Field of a parsed record that holds its text when a value has not the type of its column.
+MISFIT = "_misfit"
 
 # Reasons a data line is quarantined, in priority order.
 BAD_HEADER = "bad_header"
@@ -124,6 +126,7 @@ def file_descriptors(lines: DataFrame, layout: Sequence[str]) -> DataFrame:
         "file_name",
         F.col("received_at").alias("header_received_at"),
         F.col("header_ok"),
+        F.col("catalogue_order"),
         F.size("names").alias("n_fields"),
         F.transform(expected, lambda n: F.array_position(F.col("names"), n).cast("int")).alias(
             "pos"
@@ -142,32 +145,24 @@ def _field(k: int) -> Column:
     return trimmed(F.element_at(F.col("_fields"), F.element_at(F.col("pos"), k + 1)))
 
 
-def _bad_field(layout: Sequence[str]) -> Column:
-    """True when some non-empty field does not parse as its column's type."""
-    id_k = layout.index(ID_COLUMN) + 1 if ID_COLUMN in layout else 0
-    w_k = layout.index(WEIGHT_COLUMN) + 1 if WEIGHT_COLUMN in layout else 0
-    id_pos = F.element_at("pos", id_k) if id_k else F.lit(-1)
-    w_pos = F.element_at("pos", w_k) if w_k else F.lit(-1)
+def _parsed(text: Column, layout: Sequence[str]) -> Column:
+    """The record in ``text``, whose fields are in layout order; empty fields become nulls.
 
-    def bad(x: Column, i: Column) -> Column:
-        t = trimmed(x)
-        idx = i + 1
-        int_ok = t.rlike(INT_PATTERN)
-        return (t != "") & (
-            F.when(idx == id_pos, ~(int_ok & t.try_cast("bigint").isNotNull()))
-            .when(idx == w_pos, ~t.rlike(DECIMAL_PATTERN))
-            .otherwise(~(int_ok & t.try_cast("int").isNotNull()))
-        )
-
-    return F.size(F.filter("_fields", bad)) > 0
+    One ``from_csv`` parses all fields, where an expression for each of several hundred
+    would take most of an intake's time.  It takes digits, signs and dots as numbers do,
+    but quotes and exponents too, so texts with other characters need a check of their own.
+    """
+    schema = survey_schema(list(layout)).add(MISFIT, "string")
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    return F.from_csv(text, ddl, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": MISFIT})
 
 
 def validate_lines(lines: DataFrame, layout: Sequence[str]) -> DataFrame:
     """Judge every data line (line_no > 1) and parse the valid ones.
 
     Output: file_name, line_no, received_at, line, reason (null when valid),
-    is_valid, tucaseid (valid lines only) and the trimmed field texts bound
-    by header name in a ``_fields`` array plus the file's ``pos`` index.
+    is_valid, tucaseid (valid lines only) and the values bound by header name
+    in a ``_record`` struct, which holds no more than was readable of an invalid line.
     """
     desc = file_descriptors(lines, layout)
     data = lines.where(F.col("line_no") > 1).select(
@@ -178,22 +173,24 @@ def validate_lines(lines: DataFrame, layout: Sequence[str]) -> DataFrame:
         F.split(strip_cr(F.col("line")), ",", -1).alias("_fields"),
     )
     joined = _join_descriptors(data, desc)
-    id_k = layout.index(ID_COLUMN)
     text = strip_cr(F.col("line"))
+    whole = F.col("header_ok") & (F.size("_fields") == F.col("n_fields"))
+    rearranged = F.array_join(F.transform("pos", lambda p: trimmed(F.element_at("_fields", p))), ",")
+    ready = F.col("catalogue_order") & ~text.rlike(NOT_NUMERIC)
+    ordered = joined.withColumn("_ordered", F.when(whole, F.when(ready, text).otherwise(rearranged)))
+    parsed = ordered.withColumn("_record", _parsed(F.col("_ordered"), layout))
     reason = (
         F.when(F.col("header_ok").isNull() | ~F.col("header_ok"), F.lit(BAD_HEADER))
         .when(text.rlike(r"^\s*$"), F.lit(BLANK_LINE))
-        .when(F.size("_fields") != F.col("n_fields"), F.lit(FIELD_COUNT))
-        .when(_field(id_k) == "", F.lit(MISSING_ID))
-        .when(_bad_field(layout), F.lit(BAD_VALUE))
-    )
-    judged = joined.select(
-        "file_name", "line_no", "received_at", "line", "_fields", "pos", reason.alias("reason")
+        .when(~whole, F.lit(FIELD_COUNT))
+        .when(_field(layout.index(ID_COLUMN)) == "", F.lit(MISSING_ID))
+        .when(F.col("_ordered").rlike(NOT_NUMERIC) | F.col("_record")[MISFIT].isNotNull(), F.lit(BAD_VALUE))
     )
+    judged = parsed.select("file_name", "line_no", "received_at", "line", "_record", reason.alias("reason"))
     return judged.select(
         "*",
         F.col("reason").isNull().alias("is_valid"),
-        F.when(F.col("reason").isNull(), _field(id_k).try_cast("bigint")).alias(ID_COLUMN),
+        F.when(F.col("reason").isNull(), F.col("_record")[ID_COLUMN]).alias(ID_COLUMN),
     )
 
 
@@ -211,25 +208,15 @@ def line_verdicts(lines: DataFrame, layout: Sequence[str]) -> DataFrame:
 def typed_records(validated: DataFrame, layout: Sequence[str]) -> DataFrame:
     """One typed survey record per valid line, with its delivery coordinates.
 
-    The line's trimmed fields are put in layout order (by header name) and
-    parsed once with ``from_csv`` against the survey schema, a single compact
-    expression rather than hundreds of casts; empty fields become nulls.
-    Valid lines hold only signs, digits and dots, so no quoting is needed.
     Columns: the layout columns with the survey types, then file_name,
     line_no, received_at.
     """
-    schema = survey_schema(list(layout))
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    ordered = F.array_join(
-        F.transform("pos", lambda p: F.coalesce(trimmed(F.element_at(F.col("_fields"), p)), F.lit(""))),
-        ",",
-    )
     return validated.where("is_valid").select(
-        F.from_csv(ordered, ddl, {"mode": "PERMISSIVE"}).alias("_r"),
+        *(F.col("_record")[name].alias(name) for name in layout),
         "file_name",
         F.col("line_no").cast("bigint").alias("line_no"),
         "received_at",
-    ).select("_r.*", "file_name", "line_no", "received_at")
+    )
 
 
 def quarantined_lines(validated: DataFrame) -> DataFrame:
