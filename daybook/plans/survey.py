@@ -346,8 +346,7 @@ def missing_minutes_filled_job(spark: SparkSession, tables_dir: str, out_dir: st
     table and ``fills`` the list.  A rerun replaces both.
     """
     out_dir = out_dir or scratch_dir(spark, "imputation")
-    replace_table(distinct_days(survey_table(spark, tables_dir)), f"{out_dir}/days")
-    days = current_table(spark, f"{out_dir}/days")
+    days = distinct_days(survey_table(spark, tables_dir))
     replace_table(fill_missing_minutes(days), f"{out_dir}/fills")
     fills = current_table(spark, f"{out_dir}/fills")
     replace_table(completed_survey(days, fills), f"{out_dir}/survey")

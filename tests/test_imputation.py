@@ -70,6 +70,14 @@ def test_a_small_pool_takes_only_some_donors(spark, monkeypatch):
     assert all(f.minutes == f.donor_id for f in fills) and len({f.donor_id for f in fills}) > 60
 
 
+def test_whole_rows_are_not_grouped(spark, rows):
+    """Telling copies from other rows needs their keys only; wide rows would be sorted and shuffled."""
+    days = imputation.distinct_days(spark.createDataFrame(rows, COLUMNS))
+    assert "Aggregate" not in days._jdf.queryExecution().optimizedPlan().toString()
+    keys = {tuple(d)[:-1]: d.row_key for d in days.collect()}
+    assert days.count() == len(rows) and len(set(keys.values())) == len(set(rows))
+
+
 def test_survey_without_rows(spark):
     assert fills_of(spark, []) == ([], [])
 
