@@ -18,6 +18,9 @@ from daybook.functions import null_propagating_sum
 from daybook.operators.classify import Classification
 from daybook.spec import ID_COLUMN, MEASURE_COLUMNS, is_activity
 
+# Examples that one task holds in memory while a tree is trained.
+EXAMPLES_PER_TASK = 200_000
+
 WORKING = "working"
 NOT_WORKING = "not working"
 
@@ -66,8 +69,11 @@ def working_status_classifier(
     training = examples.where(~is_held_out(F.col(ID_COLUMN)))
     if training.isEmpty():  # nothing to learn from, so nothing is predicted
         return examples.select(ID_COLUMN, "label", F.lit(None).cast("string").alias("predicted")).limit(0)
-    model = Pipeline(stages=[assembler, tree]).fit(training)
-    scored = model.transform(examples.where(is_held_out(F.col(ID_COLUMN))))
+    # Files of a few MB can hold millions of rows, so tasks get examples by number, as sparse vectors.
+    tasks = survey.count() // EXAMPLES_PER_TASK + 1
+    vectors = assembler.transform(training).select("_features", "_y")
+    model = tree.fit(vectors.repartition(tasks) if tasks > 1 else vectors)
+    scored = model.transform(assembler.transform(examples.where(is_held_out(F.col(ID_COLUMN)))))
     return scored.select(
         ID_COLUMN,
         "label",

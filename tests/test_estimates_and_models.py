@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -56,6 +58,23 @@ def test_classifier_beats_work_rule(spark):
     assert accuracy >= rule.agg(F.avg("ok")).first()[0]
 
 
+def test_training_examples_are_dealt_out(spark, monkeypatch):
+    """One small file can hold so many examples that a task could not keep them in memory."""
+    rows = [(i, i % 4 + 1, 1, 60, 480 if i % 4 < 2 else 0) for i in range(300)]
+    days = spark.createDataFrame(rows, "tucaseid long, telfs int, tudiaryday int, t010101 int, t050101 int").coalesce(1)
+    parts, fit = [], models.DecisionTreeClassifier.fit
+
+    def counted(tree, examples, *params):
+        parts.extend(examples.rdd.glom().map(len).collect())
+        return fit(tree, examples, *params)
+
+    monkeypatch.setattr(models, "EXAMPLES_PER_TASK", 50)
+    monkeypatch.setattr(models.DecisionTreeClassifier, "fit", counted)
+    predicted = models.working_status_classifier(days, SimpleNamespace(categories={"work": ["t050101"]})).collect()
+    assert len(predicted) == 30 and all(r.label == r.predicted for r in predicted)
+    assert sum(parts) == 270 and max(parts) <= 50
+
+
 def test_clusters_assign_nearest_centroid(spark):
     summary = survey.summary_of(spark, tables("sf0.01"))
     assigned, profiles = models.time_use_clusters(summary)
