@@ -3,25 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Columns that are added in one expression.
+GROUP = 16
+
 
 def null_propagating_sum(columns: Sequence[str], zero_type: str = "bigint") -> Column:
     """Sum of the named columns across a row; null when any of them is null.
 
-    Folding over an array keeps the expression tree flat however many
-    columns are summed (hundreds for a diary table), so analysis and code
-    generation stay fast, unlike a deep chain of ``+`` nodes.
+    Columns are added in short groups, and an array of the groups' sums is folded.  Folding
+    over all columns takes several times as long, and adding hundreds of columns in one
+    expression makes code that is slow to compile.
     """
     if not columns:
         raise ValueError("cannot sum an empty list of columns")
-    return F.aggregate(
-        F.array(*[F.col(c).cast(zero_type) for c in columns]),
-        F.lit(0).cast(zero_type),
-        lambda acc, x: acc + x,
-    )
+    terms = [F.col(c).cast(zero_type) for c in columns]
+    groups = [reduce(add, terms[i : i + GROUP]) for i in range(0, len(terms), GROUP)]
+    return F.aggregate(F.array(*groups), F.lit(0).cast(zero_type), lambda acc, x: acc + x)
 
 
 def hours(minutes: Column, minutes_per_hour: int = 60) -> Column:

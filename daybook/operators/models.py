@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions import null_propagating_sum
 from daybook.operators.classify import Classification
+from daybook.session import scratch_dir
 from daybook.spec import ID_COLUMN, MEASURE_COLUMNS, is_activity
 
 # Examples that one task holds in memory while a tree is trained.
@@ -94,7 +95,11 @@ def time_use_clusters(summary: DataFrame, k: int = 4, seed: int = 11) -> tuple[D
     Returns (assignments, profiles): every complete row with its cluster,
     and per cluster its size, share of rows and mean hours.
     """
-    rows = summary.where(
+    # Training and scoring read the summary several times, so its hours are added up once and stored.
+    path = scratch_dir(summary.sparkSession, "summary")
+    summary.write.parquet(path)
+    stored = summary.sparkSession.read.schema(summary.schema).parquet(path)
+    rows = stored.where(
         F.col("primaryNeeds").isNotNull() & F.col("work").isNotNull() & F.col("other").isNotNull()
     )
     assembler = VectorAssembler(inputCols=list(MEASURE_COLUMNS), outputCol="_features")

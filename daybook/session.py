@@ -12,10 +12,12 @@ from pyspark.sql import SparkSession
 # Parquet reader and whole-stage code generation above
 # ``spark.sql.codegen.maxFields`` columns, and the JIT refuses generated
 # methods above 8000 bytes of bytecode; these settings keep wide scans
-# vectorised and fall back to smaller generated methods where needed.
+# vectorised and fall back to smaller generated methods where needed.  Batches
+# of 1024 rows instead of 4096 keep several hundred columns in the CPU's cache.
 WIDE_ROW_SETTINGS = {
     "spark.sql.codegen.maxFields": "1000",
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
 }
 
 

@@ -89,3 +89,20 @@ def test_clusters_assign_nearest_centroid(spark):
     dist = ((pts[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
     nearest = dist.argmin(axis=1)
     assert (nearest == labels).mean() > 0.99
+
+
+def test_clusters_add_up_the_hours_once(spark):
+    """Training and scoring together compute each row of the summary a single time."""
+    computed = spark.sparkContext.accumulator(0)
+
+    def hours(number):
+        computed.add(1)
+        return float(number % 4)
+
+    summary = spark.range(40).select(
+        F.udf(hours, "double").asNondeterministic()("id").alias("primaryNeeds"),
+        F.lit(1.0).alias("work"), F.lit(2.0).alias("other"),
+    )
+    _, profiles = models.time_use_clusters(summary)
+    assert sum(r.respondents for r in profiles.collect()) == 40
+    assert computed.value == 40
