@@ -15,7 +15,7 @@ file that holds a large share of all lines.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,6 +68,11 @@ def _names(text: Column) -> Column:
     return F.transform(F.split(text, ",", -1), lambda x: F.lower(trimmed(x)))
 
 
+def _with_value(value: Column, result: Callable[[Column], Column]) -> Column:
+    """``result`` of ``value``, which is computed once even if a function over an array's elements uses it."""
+    return F.get(F.transform(F.array(value), result), F.lit(0))
+
+
 def header_checks(lines: DataFrame, layout: Sequence[str]) -> DataFrame:
     """One row per file with its header compared with the expected layout.
 
@@ -91,19 +96,10 @@ def header_checks(lines: DataFrame, layout: Sequence[str]) -> DataFrame:
         names.alias("names"),
     )
     # Names equal to their predecessor in sorted order occur more than once.
-    ordered = F.array_sort("names")
-    repeated = F.when(
-        F.size(ordered) >= 2,
-        F.array_distinct(
-            F.transform(
-                F.filter(
-                    F.sequence(F.lit(2), F.size(ordered)),
-                    lambda i: F.element_at(ordered, i) == F.element_at(ordered, i - 1),
-                ),
-                lambda i: F.element_at(ordered, i),
-            )
-        ),
-    ).otherwise(F.array().cast("array<string>"))
+    repeated = _with_value(
+        F.array_sort("names"),
+        lambda ordered: F.array_distinct(F.filter(ordered, lambda name, i: name == F.get(ordered, i - 1))),
+    )
     out = out.select(
         "*",
         F.array_sort(F.array_except(expected, F.col("names"))).alias("missing"),
@@ -128,9 +124,9 @@ def file_descriptors(lines: DataFrame, layout: Sequence[str]) -> DataFrame:
         F.col("header_ok"),
         F.col("catalogue_order"),
         F.size("names").alias("n_fields"),
-        F.transform(expected, lambda n: F.array_position(F.col("names"), n).cast("int")).alias(
-            "pos"
-        ),
+        _with_value(
+            F.col("names"), lambda names: F.transform(expected, lambda n: F.array_position(names, n).cast("int"))
+        ).alias("pos"),
     )
 
 
@@ -211,8 +207,11 @@ def typed_records(validated: DataFrame, layout: Sequence[str]) -> DataFrame:
     Columns: the layout columns with the survey types, then file_name,
     line_no, received_at.
     """
-    return validated.where("is_valid").select(
-        *(F.col("_record")[name].alias(name) for name in layout),
+    # Spark would parse each line twice, for a filter and for the values; taken out of an
+    # array that is null for invalid lines, the record is parsed once.
+    valid = validated.select("file_name", "line_no", "received_at", F.inline(F.when(F.col("is_valid"), F.array("_record"))))
+    return valid.select(
+        *layout,
         "file_name",
         F.col("line_no").cast("bigint").alias("line_no"),
         "received_at",

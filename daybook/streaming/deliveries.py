@@ -7,12 +7,11 @@ Two chained streaming queries, each with its own checkpoint:
    until then it waits.  Every micro-batch adds its records and its
    quarantined lines in one step each, and a retried batch leaves in place
    what it had added, so a report that has read it counts nothing twice.
-2. **Reports** read the typed records as a stream.  Per respondent id a
-   state keeps the current version (latest ``received_at``, then greater
-   ``file_name``, then greater ``line_no``); when a later version arrives the
-   state emits a retraction of the old contribution and an insertion of the
-   new one, and a streaming aggregation sums these per cohort.  Minutes are
-   carried as integers so retractions cancel exactly.
+2. **Reports** read the typed records as a stream.  A streaming aggregation
+   keeps the current version per respondent id (latest ``received_at``, then
+   greater ``file_name``, then greater ``line_no``), and each micro-batch sums
+   all current versions per cohort.  So a batch takes time for every respondent
+   so far; with many respondents, take in more lines at a time.
 
 Checkpoints make both queries resume after a stop without losing or
 double-counting lines; late lines are never dropped (no watermark).
@@ -21,16 +20,13 @@ double-counting lines; late lines are never dropped (no watermark).
 from __future__ import annotations
 
 import os
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from daybook.functions import age_label, employable, null_propagating_sum, sex_label, working_label
 from daybook.operators.classify import Classification
@@ -42,10 +38,6 @@ from daybook.spec import DEFAULT_SPEC, ID_COLUMN, LABEL_COLUMNS, MEASURE_COLUMNS
 
 LINES_SCHEMA = "file_name string, line_no bigint, line string, received_at timestamp"
 
-# The keyed-state functions below run in Python workers; shipping them by
-# value means executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def delivery_line_stream(
     spark: SparkSession,
@@ -127,157 +119,80 @@ def record_stream(spark: SparkSession, out_dir: str, layout: Sequence[str]) -> D
     return spark.readStream.schema(schema).parquet(os.path.join(out_dir, "records"))
 
 
-# --- current version per respondent -------------------------------------
-
-_VERSION_COLUMNS = ["_rk_time", "file_name", "line_no", "_kept", *LABEL_COLUMNS, *MEASURE_COLUMNS]
-STATE_SCHEMA = (
-    "rk_time long, file_name string, line_no long, kept boolean, working string, sex string, "
-    "age string, primaryNeeds long, work long, other long"
-)
-DELTA_SCHEMA = (
-    "working string, sex string, age string, n long, "
-    "primaryNeeds_sum long, primaryNeeds_n long, work_sum long, work_n long, other_sum long, other_n long"
-)
-
-
-def _delta(version: tuple, sign: int) -> dict:
-    _, _, _, _, working, sex, age, *measures = version
-    row = {"working": working, "sex": sex, "age": age, "n": sign}
-    for m, v in zip(MEASURE_COLUMNS, measures):
-        present = v is not None and not pd.isna(v)
-        row[f"{m}_sum"] = sign * int(v) if present else 0
-        row[f"{m}_n"] = sign if present else 0
-    return row
-
-
-def _newer(a: tuple, b: tuple | None) -> bool:
-    return b is None or (a[0], a[1], a[2]) > (b[0], b[1], b[2])
-
-
-def update_current_version(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Keep one respondent's current version; emit retraction and insertion deltas."""
-    old = tuple(state.get) if state.exists else None
-    best = old
-    for pdf in batches:
-        for row in pdf[_VERSION_COLUMNS].itertuples(index=False, name=None):
-            row = tuple(None if (not isinstance(v, str) and pd.isna(v)) else v for v in row)
-            if _newer(row, best):
-                best = row
-    if best is old:
-        return
-    rows = []
-    if old is not None and old[3]:
-        rows.append(_delta(old, -1))
-    if best[3]:
-        rows.append(_delta(best, 1))
-    state.update(
-        (
-            int(best[0]),
-            best[1],
-            int(best[2]),
-            bool(best[3]),
-            best[4],
-            best[5],
-            best[6],
-            *[None if v is None else int(v) for v in best[7:]],
-        )
-    )
-    if rows:
-        yield pd.DataFrame(rows, columns=[f.split(" ")[0] for f in DELTA_SCHEMA.split(", ")])
+@dataclass(frozen=True)
+class RunningReport:
+    """A streaming aggregate that Spark keeps as state, and the report made of all its rows."""
+
+    kept: DataFrame
+    summarise: Callable[[DataFrame], DataFrame]
 
 
 def cohort_report_stream(
     records: DataFrame, classification: Classification, spec: SurveySpec = DEFAULT_SPEC
-) -> DataFrame:
+) -> RunningReport:
     """Streaming cohort report over the current version of each respondent.
 
-    Labels and category minutes are computed in the JVM; only the choice of
-    the current version per id runs in the keyed Python state.  Output (in
-    complete mode): working, sex, age, respondents and rounded mean hours.
+    The state holds the labels and category minutes of that version only.
+    Report: working, sex, age, respondents and rounded mean hours.
     """
-    versions = records.select(
-        ID_COLUMN,
-        F.unix_micros("received_at").alias("_rk_time"),
+    version = F.struct(
+        "received_at",
         "file_name",
         F.col("line_no").cast("bigint").alias("line_no"),
-        F.coalesce(employable(spec.status_column, spec.labels), F.lit(False)).alias("_kept"),
+        F.coalesce(employable(spec.status_column, spec.labels), F.lit(False)).alias("kept"),
         working_label(spec.status_column, spec.labels).alias("working"),
         sex_label(spec.sex_column, spec.labels).alias("sex"),
         age_label(spec.age_column, spec.labels).alias("age"),
         *[null_propagating_sum(cols).alias(cat) for cat, cols in classification.categories.items()],
     )
-    deltas = versions.groupBy(ID_COLUMN).applyInPandasWithState(
-        update_current_version, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    totals = deltas.groupBy(*LABEL_COLUMNS).agg(
-        F.sum("n").alias("respondents"),
-        *[F.sum(f"{m}_sum").alias(f"{m}_sum") for m in MEASURE_COLUMNS],
-        *[F.sum(f"{m}_n").alias(f"{m}_n") for m in MEASURE_COLUMNS],
-    )
-    return totals.where(F.col("respondents") > 0).select(
-        *LABEL_COLUMNS,
-        F.col("respondents").cast("bigint").alias("respondents"),
-        *[
-            F.round(
-                F.when(
-                    F.col(f"{m}_n") > 0,
-                    F.col(f"{m}_sum").cast("double") / F.col(f"{m}_n") / F.lit(spec.minutes_per_unit),
-                ),
-                spec.round_scale,
-            ).alias(m)
-            for m in MEASURE_COLUMNS
-        ],
+    current = records.select(ID_COLUMN, version.alias("version")).groupBy(ID_COLUMN).agg(
+        F.max("version").alias("version")
     )
 
+    def mean_hours(measure: str) -> Column:
+        mean = F.try_divide(F.sum(measure).cast("double"), F.count(measure)) / F.lit(spec.minutes_per_unit)
+        return F.round(mean, spec.round_scale).alias(measure)
 
-# --- running intake per interview month ---------------------------------
+    def summarise(versions: DataFrame) -> DataFrame:
+        return versions.select("version.*").where("kept").groupBy(*LABEL_COLUMNS).agg(
+            F.count("*").alias("respondents"), *map(mean_hours, MEASURE_COLUMNS)
+        )
 
-INTAKE_DELTA_SCHEMA = "interview_month int, lines long, new_ids long"
+    return RunningReport(current, summarise)
 
 
-def count_new_ids(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Lines of one (month, id) key in this batch, and 1 if the id is new."""
-    lines = sum(len(pdf) for pdf in batches)
-    new = 0 if state.exists else 1
-    if not state.exists:
-        state.update((True,))
-    yield pd.DataFrame({"interview_month": [int(key[0])], "lines": [lines], "new_ids": [new]})
+def monthly_intake_stream(records: DataFrame) -> RunningReport:
+    """Running valid lines and distinct ids per interview month."""
+    keyed = records.select(interview_month(F.col(ID_COLUMN)).alias("interview_month"), ID_COLUMN)
+    per_id = keyed.groupBy("interview_month", ID_COLUMN).agg(F.count("*").alias("lines"))
 
+    def summarise(ids: DataFrame) -> DataFrame:
+        return ids.groupBy("interview_month").agg(
+            F.sum("lines").alias("valid_lines"), F.count("*").alias("distinct_ids")
+        )
 
-def monthly_intake_stream(records: DataFrame) -> DataFrame:
-    """Running valid lines and distinct ids per interview month (complete mode)."""
-    keyed = records.select(interview_month(F.col(ID_COLUMN)).alias("interview_month"), ID_COLUMN)
-    deltas = keyed.groupBy("interview_month", ID_COLUMN).applyInPandasWithState(
-        count_new_ids, INTAKE_DELTA_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
-    )
-    return deltas.groupBy("interview_month").agg(
-        F.sum("lines").cast("bigint").alias("valid_lines"),
-        F.sum("new_ids").cast("bigint").alias("distinct_ids"),
-    )
+    return RunningReport(per_id, summarise)
 
 
-def start_report(report: DataFrame, out_dir: str, name: str, available_now: bool = True) -> StreamingQuery:
-    """Run a complete-mode report; each batch overwrites ``out_dir/name``.
+def start_report(report: RunningReport, out_dir: str, name: str, available_now: bool = True) -> StreamingQuery:
+    """Run a report; each batch overwrites ``out_dir/name``.
 
-    State is kept on the executors' disks, so it may outgrow their memory.
+    State is kept on the executors' disks, so it may outgrow their memory.  A folder whose
+    report had kept its state in another form gets a new report over all its records.
     """
-    report.sparkSession.conf.set(
+    report.kept.sparkSession.conf.set(
         "spark.sql.streaming.stateStore.providerClass",
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     )
     target = os.path.join(out_dir, name)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        report.summarise(batch).write.mode("overwrite").parquet(target)
 
     writer = (
-        report.writeStream.outputMode("complete")
+        report.kept.writeStream.outputMode("complete")
         .foreachBatch(write)
-        .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", name))
+        .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", f"{name}-rows"))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -104,3 +104,26 @@ def test_job_reads_a_folder_table_and_resumes(spark):
     first = monthly_intake_stream_job(spark, base, f"{base}/out").collect()
     assert first == monthly_intake_job(spark, d).collect()
     assert monthly_intake_stream_job(spark, base, f"{base}/out").collect() == first
+
+
+def test_reports_keep_state_without_python(spark):
+    d = tables("sf0.001")
+    layout = delivery.layout_from_catalog(spark.read.parquet(f"{d}/column_catalog.parquet"))
+    classification = CategoryRules.from_table(spark.read.parquet(f"{d}/category_rules.parquet")).classify(layout)
+    out = scratch_dir(spark, "no-records")
+    spark.range(0).write.parquet(f"{out}/records")
+    records = stream.record_stream(spark, out, layout)
+    for report in (stream.cohort_report_stream(records, classification), stream.monthly_intake_stream(records)):
+        plan = report.kept._jdf.queryExecution().analyzed().toString()
+        assert "Aggregate" in plan and "Pandas" not in plan
+
+
+def test_later_version_replaces_the_earlier_one(spark):
+    rows = [(20250101000001, "f", 2, "2025-02-01", 10), (20250101000001, "f", 3, "2025-03-01", 60), (20250101000002, "f", 4, "2025-02-01", None)]
+    records = spark.createDataFrame(rows, "tucaseid long, file_name string, line_no long, received_at string, t010101 int")
+    records = records.withColumn("received_at", F.to_timestamp("received_at")).selectExpr(
+        "*", "1 telfs", "1 tesex", "30 teage", "0 t050101", "0 t120101"
+    )
+    classification = CategoryRules.default().classify(["t010101", "t050101", "t120101"])
+    report = stream.cohort_report_stream(records, classification)
+    assert list(map(tuple, report.summarise(report.kept).collect())) == [("working", "male", "active", 2, 1.0, 0.0, 0.0)]
