@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Columns that are added in one expression.
@@ -27,6 +27,19 @@ def null_propagating_sum(columns: Sequence[str], zero_type: str = "bigint") -> C
     return F.aggregate(F.array(*groups), F.lit(0).cast(zero_type), lambda acc, x: acc + x)
 
 
+def cells(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], value_type: str) -> DataFrame:
+    """``keys``, ``k`` and ``value``: a row for each of the numbered ``columns`` of each row.
+
+    Spark doesn't compile a step that both reads hundreds of columns and goes through their
+    cells, and then takes many times as long for each.  A function over an array's elements
+    is a step of its own, so one that gets the whole list of cells keeps the two apart.
+    """
+    values = F.array(*(F.col(c).cast(value_type) for c in columns))
+    gathered = F.get(F.transform(F.array(values), lambda whole: whole), F.lit(0))
+    # The outer form has the same rows, as no list is empty, and doesn't gather cells twice to test for that.
+    return rows.select(*keys, gathered.alias("_cells")).select(*keys, F.posexplode_outer("_cells").alias("k", "value"))
+
+
 def hours(minutes: Column, minutes_per_hour: int = 60) -> Column:
     """Minutes to hours as a double, unrounded."""
     return minutes.cast("double") / F.lit(minutes_per_hour)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from daybook.operators.classify import CategoryRules, Classification
 from daybook.operators.summary import label_columns
 from daybook.functions import employable
+from daybook.functions.measures import cells
 from daybook.spec import DEFAULT_SPEC, LABEL_COLUMNS, SurveySpec, is_activity
 
 
@@ -60,17 +61,13 @@ def long_table(survey: DataFrame, rules: CategoryRules) -> DataFrame:
     """
     names = activity_columns(survey)
     matches = [rules.match(a) for a in names]
-    cells = F.transform(
-        F.array(*(F.col(a).cast("int") for a in names)), lambda m, k: F.struct(k.alias("k"), m.alias("minutes"))
-    )
-    reported = F.filter(cells, lambda c: c["minutes"].isNull() | (c["minutes"] != 0))
-    rows = survey.select("tucaseid", F.col("tuyear").cast("int").alias("tuyear"), reported.alias("cells"))
-    cell = rows.hint("rebalance", "tuyear").select("tucaseid", "tuyear", F.explode("cells").alias("c"))
-    return cell.select(
+    days = survey.withColumn("tuyear", F.col("tuyear").cast("int"))
+    reported = cells(days, ["tucaseid", "tuyear"], names, "int").where(F.col("value").isNull() | (F.col("value") != 0))
+    return reported.hint("rebalance", "tuyear").select(
         "tucaseid",
-        F.get(F.array(*map(F.lit, names)), F.col("c.k")).alias("activity"),
-        F.get(F.array(*(F.lit(m and m.category) for m in matches)), F.col("c.k")).cast("string").alias("category"),
-        "c.minutes", "tuyear",
+        F.get(F.array(*map(F.lit, names)), F.col("k")).alias("activity"),
+        F.get(F.array(*(F.lit(m and m.category) for m in matches)), F.col("k")).cast("string").alias("category"),
+        F.col("value").alias("minutes"), "tuyear",
     )
 
 

@@ -100,6 +100,16 @@ def test_activity_long_table(spark, days, tmp_path):
     assert {p.parent.name for p in map(type(tmp_path), found.where("tuyear = 2010").select(F.input_file_name()).distinct().toPandas().iloc[:, 0])} == {"tuyear=2010"}
 
 
+def test_long_table_compares_minutes_in_compiled_code(spark):
+    days = spark.createDataFrame([(1, 2010, 5, 0), (2, None, None, -1)], "tucaseid long, tuyear int, t010101 int, t500101 int")
+    table = activities.long_table(days, CategoryRules.default())
+    assert sorted(map(tuple, table.collect()), key=str) == [
+        (1, "t010101", "primaryNeeds", 5, 2010), (2, "t010101", "primaryNeeds", None, None), (2, "t500101", None, -1, None),
+    ]
+    plan = table._jdf.queryExecution().optimizedPlan().toString()
+    assert "filter(transform(" not in plan and plan.count("posexplode") == 1
+
+
 def test_mean_minutes_by_weekday(spark, days):
     names = activities.activity_columns(days)
     plain = days.groupby("tudiaryday", dropna=False)[names].mean()
