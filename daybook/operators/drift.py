@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.measures import cells
 from daybook.spec import ID_COLUMN
 
 
@@ -17,17 +18,12 @@ def delivery_drift(survey: DataFrame, records: DataFrame, layout: Sequence[str])
     It is null where a mean is missing or the survey's values don't vary.
     """
     columns = [c for c in layout if c != ID_COLUMN]
-
-    def cells(rows: DataFrame, *keys: str) -> DataFrame:
-        values = F.array(*(F.col(c).cast("double") for c in columns))
-        return rows.select(*keys, F.posexplode(values).alias("k", "value")).groupBy(*keys, "k")
-
     null_share = F.avg(F.col("value").isNull().cast("double"))
-    files = cells(records, "file_name").agg(
+    files = cells(records, ["file_name"], columns, "double").groupBy("file_name", "k").agg(
         F.count("*").alias("valid_lines"), null_share.alias("null_share"), F.avg("value").alias("mean_value")
     )
     varies = F.min("value") < F.max("value")
-    usual = cells(survey).agg(
+    usual = cells(survey, [], columns, "double").groupBy("k").agg(
         null_share.alias("survey_null_share"), F.avg("value").alias("survey_mean"),
         F.when(varies, F.stddev_samp("value")).alias("spread"),
     )

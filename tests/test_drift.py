@@ -39,3 +39,20 @@ def test_empty_survey_and_equal_values(spark):
     without = delivery_drift(survey.limit(0), records, survey.columns).collect()
     assert {(r["survey_null_share"], r["survey_mean"], r["shift"]) for r in without} == {(None, None, None)}
     assert delivery_drift(survey, records.limit(0), survey.columns).isEmpty()
+
+
+def test_spread_of_unusual_values(spark):
+    # Made-up values: one with a small spread, one with gaps, one that is not always a number.
+    rows = [(k, 1e4 + k % 7, None if k % 3 else k, float("nan") if k == 5 else 1.0) for k in range(1000)]
+    schema = "tucaseid long, a double, b int, c double"
+    survey = spark.createDataFrame(rows, schema).repartition(3)
+    records = spark.createDataFrame([("f", 1, 1e4, 6, 2.0)], f"file_name string, {schema}")
+    found = {r["column_name"]: r for r in delivery_drift(survey, records, survey.columns).collect()}
+    plain = pd.DataFrame(rows)
+    for name, column, value in (("a", 1, 1e4), ("b", 2, 6)):
+        assert found[name]["shift"] == pytest.approx((value - plain[column].mean()) / plain[column].std(), rel=1e-9)
+    assert found["b"]["survey_null_share"] == pytest.approx(0.666)
+    assert str(found["c"]["survey_mean"]) == str(found["c"]["shift"]) == "nan"
+    plan = delivery_drift(survey, records, survey.columns)._jdf.queryExecution().optimizedPlan().toString()
+    # Cells are gathered in a step before the one that goes through them, for delivered lines and the survey.
+    assert plan.count("Generate posexplode(_cells") == 2
