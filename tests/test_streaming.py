@@ -107,9 +107,8 @@ def test_job_reads_a_folder_table_and_resumes(spark):
 
 
 def test_reports_keep_state_without_python(spark):
-    d = tables("sf0.001")
-    layout = delivery.layout_from_catalog(spark.read.parquet(f"{d}/column_catalog.parquet"))
-    classification = CategoryRules.from_table(spark.read.parquet(f"{d}/category_rules.parquet")).classify(layout)
+    layout = ["tucaseid", "telfs", "tesex", "teage", "t010101", "t050101", "t120101"]
+    classification = CategoryRules.default().classify(layout)
     out = scratch_dir(spark, "no-records")
     spark.range(0).write.parquet(f"{out}/records")
     records = stream.record_stream(spark, out, layout)
@@ -119,7 +118,8 @@ def test_reports_keep_state_without_python(spark):
 
 
 def test_later_version_replaces_the_earlier_one(spark):
-    rows = [(20250101000001, "f", 2, "2025-02-01", 10), (20250101000001, "f", 3, "2025-03-01", 60), (20250101000002, "f", 4, "2025-02-01", None)]
+    # Two made-up respondents, one of them delivered twice.
+    rows = [(1, "f", 2, "2025-02-01", 10), (1, "f", 3, "2025-03-01", 60), (2, "f", 4, "2025-02-01", None)]
     records = spark.createDataFrame(rows, "tucaseid long, file_name string, line_no long, received_at string, t010101 int")
     records = records.withColumn("received_at", F.to_timestamp("received_at")).selectExpr(
         "*", "1 telfs", "1 tesex", "30 teage", "0 t050101", "0 t120101"
